@@ -63,10 +63,13 @@ def _split_with_conflicts(checked: DataFrame, key: str, columns: list[str],
     return Split(clean, rejected.unionByName(conflicted))
 
 
-def clean_customers(customers: DataFrame) -> Split:
-    """Clean customers: no nulls, Name 10..20 ASCII letters, Age 18..100,
-    CountryCode 1..500, Salary 100.00..10000000.00; unique ID."""
-    cols = ["ID", "Name", "Age", "CountryCode", "Salary"]
+CUSTOMER_COLUMNS = ["ID", "Name", "Age", "CountryCode", "Salary"]
+PURCHASE_COLUMNS = ["TransID", "CustID", "TransTotal", "TransNumItems", "TransDesc"]
+
+
+def check_customers(customers: DataFrame) -> DataFrame:
+    """Customers rows with ``reason``: null when valid, else the first rule broken."""
+    cols = CUSTOMER_COLUMNS
     reason = _first_reason([
         (_not_null(cols), "null field"),
         (~F.col("Name").rlike(LETTERS_ONLY) | (F.length("Name") < 10) | (F.length("Name") > 20),
@@ -76,13 +79,18 @@ def clean_customers(customers: DataFrame) -> Split:
         (~F.col("Salary").between(F.lit(100).cast("decimal(10,2)"), F.lit(10000000).cast("decimal(10,2)")),
          "Salary out of range"),
     ])
-    return _split_with_conflicts(customers.select(*cols).withColumn("reason", reason), "ID", cols)
+    return customers.select(*cols).withColumn("reason", reason)
 
 
-def clean_purchases(purchases: DataFrame, customers: DataFrame) -> Split:
-    """Clean purchases: no nulls, a known CustID, TransTotal 10.00..2000.00,
-    TransNumItems 1..15, TransDesc 20..50 ASCII letters; unique TransID."""
-    cols = ["TransID", "CustID", "TransTotal", "TransNumItems", "TransDesc"]
+def clean_customers(customers: DataFrame) -> Split:
+    """Clean customers: no nulls, Name 10..20 ASCII letters, Age 18..100,
+    CountryCode 1..500, Salary 100.00..10000000.00; unique ID."""
+    return _split_with_conflicts(check_customers(customers), "ID", CUSTOMER_COLUMNS)
+
+
+def check_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
+    """Purchases rows with ``reason``: null when valid (known CustID included)."""
+    cols = PURCHASE_COLUMNS
     known = flag_membership(purchases.select(*cols), customers, on="CustID", name="__known",
                             member_key="ID", yes="y", no="n")
     reason = _first_reason([
@@ -94,17 +102,17 @@ def clean_purchases(purchases: DataFrame, customers: DataFrame) -> Split:
         (~F.col("TransDesc").rlike(LETTERS_ONLY) | (F.length("TransDesc") < 20)
          | (F.length("TransDesc") > 50), "TransDesc not 20 to 50 ASCII letters"),
     ])
-    return _split_with_conflicts(known.withColumn("reason", reason).drop("__known"), "TransID", cols)
+    return known.withColumn("reason", reason).drop("__known")
 
 
-def clean_people(lines: DataFrame, value: str = "value", source: str = "people_lines") -> Split:
-    """Clean typed people from lines: every field set, x and y 1.00..10000.00, age 13..70,
-    gender male or female in any case and with any surrounding white space (written
-    Male or Female); unique id.
+def clean_purchases(purchases: DataFrame, customers: DataFrame) -> Split:
+    """Clean purchases: no nulls, a known CustID, TransTotal 10.00..2000.00,
+    TransNumItems 1..15, TransDesc 20..50 ASCII letters; unique TransID."""
+    return _split_with_conflicts(check_purchases(purchases, customers), "TransID", PURCHASE_COLUMNS)
 
-    The quarantine holds the original line text with a reason: malformed, null
-    field, out of domain, or conflicting. Blank lines are dropped.
-    """
+
+def check_people(lines: DataFrame, value: str = "value") -> DataFrame:
+    """Non-blank people lines typed, with ``reason`` null when valid; gender normalised."""
     parsed = parse_people_fields(lines, value)
     g = F.lower(strip_ws(F.col("gender")))
     gender = F.when(g == "male", F.lit("Male")).when(g == "female", F.lit("Female"))
@@ -116,9 +124,21 @@ def clean_people(lines: DataFrame, value: str = "value", source: str = "people_l
         (~F.col("age").between(13, 70), "age out of range"),
         (gender.isNull(), "gender not male or female"),
     ])
-    checked = (parsed.where(~F.col("_blank"))
-               .withColumn("reason", reason)
-               .withColumn("gender", F.coalesce(gender, F.col("gender"))))
+    return (parsed.where(~F.col("_blank"))
+            .withColumn("reason", reason)
+            .withColumn("gender", F.coalesce(gender, F.col("gender")))
+            .select(value, *PEOPLE_COLUMNS, "reason"))
+
+
+def clean_people(lines: DataFrame, value: str = "value", source: str = "people_lines") -> Split:
+    """Clean typed people from lines: every field set, x and y 1.00..10000.00, age 13..70,
+    gender male or female in any case and with any surrounding white space (written
+    Male or Female); unique id.
+
+    The quarantine holds the original line text with a reason: malformed, null
+    field, out of domain, or conflicting. Blank lines are dropped.
+    """
+    checked = check_people(lines, value)
     split = _split_with_conflicts(checked, "id", list(PEOPLE_COLUMNS), extra=(value,))
     quarantine = split.quarantine.select(F.lit(source).alias("source"), "reason",
                                          F.col(value).alias("value"))

@@ -32,6 +32,7 @@ from tablesynth.operators.records import (
     key_lines,
 )
 from tablesynth.operators.sampling import FILE_COL, ROW_COL, sampled_flag, with_file_position
+from tablesynth.plans import sqlparts as sql
 from tablesynth.sources.files import read_written_lines, refuse_input_target, write_lines
 from tablesynth.sources.storage import new_output_folder, read_named_table
 
@@ -258,3 +259,64 @@ def write_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_output_folder(spark, "write_lines")
     write_lines(load_people_lines(spark, tables_dir), out)
     return read_written_lines(spark, out)
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the tables people_lines and infected_lines
+
+_P = sql.lines_cte("p", "people_lines")
+_I = sql.lines_cte("i", "infected_lines", "reported_at")
+
+PEOPLE_FLAGGED_SQL = f"""
+WITH {_P}, {_I}, ik AS (SELECT DISTINCT key FROM i WHERE kind = 'good')
+SELECT p.line || ',' || CASE WHEN ik.key IS NULL THEN 'no' ELSE 'yes' END AS value
+FROM p LEFT JOIN ik ON p.key = ik.key WHERE p.kind = 'good'
+"""
+
+INFECTED_ID_COUNT_SQL = f"""
+WITH {_I} SELECT CAST(count(DISTINCT key) AS BIGINT) AS infected_ids FROM i WHERE kind = 'good'
+"""
+
+INFECTED_IDS_SQL = f"WITH {_I} SELECT DISTINCT key AS id FROM i WHERE kind = 'good'"
+
+PEOPLE_KEYED_LINES_SQL = f"WITH {_P} SELECT key, line FROM p WHERE kind = 'good'"
+
+INFECTED_PEOPLE_SQL = f"""
+WITH {_P}, {_I}
+SELECT key AS id, line FROM p
+WHERE kind = 'good' AND EXISTS (SELECT 1 FROM i WHERE i.kind = 'good' AND i.key = p.key)
+"""
+
+UNINFECTED_PEOPLE_SQL = f"""
+WITH {_P}, {_I}
+SELECT key AS id, line FROM p
+WHERE kind = 'good' AND NOT EXISTS (SELECT 1 FROM i WHERE i.kind = 'good' AND i.key = p.key)
+"""
+
+STRANGER_REPORTS_SQL = f"""
+WITH {_P}, {_I}
+SELECT key AS id, CAST(count(*) AS BIGINT) AS reports, min(reported_at) AS first_reported_at
+FROM i WHERE kind = 'good'
+  AND NOT EXISTS (SELECT 1 FROM p WHERE p.kind = 'good' AND p.key = i.key)
+GROUP BY key
+"""
+
+RECONCILE_COUNTS_SQL = f"""
+WITH {_P}, {_I},
+ik AS (SELECT DISTINCT key FROM i WHERE kind = 'good'),
+pk AS (SELECT DISTINCT key FROM p WHERE kind = 'good')
+SELECT
+  (SELECT CAST(count(*) AS BIGINT) FROM p WHERE kind = 'good') AS people_good,
+  (SELECT CAST(count(*) AS BIGINT) FROM p WHERE kind = 'blank') AS people_blank,
+  (SELECT CAST(count(*) AS BIGINT) FROM p WHERE kind = 'bad') AS people_bad,
+  (SELECT CAST(count(*) AS BIGINT) FROM i WHERE kind = 'good') AS infected_good,
+  (SELECT CAST(count(*) AS BIGINT) FROM i WHERE kind = 'blank') AS infected_blank,
+  (SELECT CAST(count(*) AS BIGINT) FROM i WHERE kind = 'bad') AS infected_bad,
+  (SELECT CAST(count(*) AS BIGINT) FROM p WHERE kind = 'good' AND key IN (SELECT key FROM ik)) AS yes_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM p WHERE kind = 'good' AND key NOT IN (SELECT key FROM ik)) AS no_rows,
+  (SELECT CAST(count(*) AS BIGINT) FROM ik) AS infected_ids,
+  (SELECT CAST(count(*) AS BIGINT) FROM ik WHERE key IN (SELECT key FROM pk)) AS infected_ids_matched,
+  (SELECT CAST(count(*) AS BIGINT) FROM ik WHERE key NOT IN (SELECT key FROM pk)) AS infected_ids_unmatched
+"""
+
+PEOPLE_LINE_VALUES_SQL = "SELECT value FROM people_lines"

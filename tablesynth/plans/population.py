@@ -18,6 +18,7 @@ from tablesynth.operators.records import PEOPLE_COLUMNS, key_lines, parse_people
 from tablesynth.operators.sampling import sampled_flag
 from tablesynth.operators.sketches import approx_distinct
 from tablesynth.operators.validation import clean_people, infected_reports
+from tablesynth.plans import sqlparts as sql
 from tablesynth.plans.lines import load_infected_lines, load_people_lines
 from tablesynth.sources.files import (
     read_lines,
@@ -172,3 +173,56 @@ def infected_distinct_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """HLL estimate of the number of distinct good report keys."""
     good = key_lines(load_infected_lines(spark, tables_dir).select("value")).good
     return approx_distinct(good, "key", name="infected_ids_estimate")
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the tables people_lines and infected_lines
+
+_FIELDS = sql.people_fields_cte("pf", "people_lines")
+_N_PEOPLE = "(SELECT count(*) FROM people_lines)"
+
+
+def _generated_people(seed: int) -> str:
+    return (f"SELECT id, {sql.cents(seed, 'people.x', 'id', 1, 10000)} AS x, "
+            f"{sql.cents(seed, 'people.y', 'id', 1, 10000)} AS y, "
+            f"{sql.uniform_int(seed, 'people.age', 'id', 13, 70)} AS age, "
+            f"CASE {sql.h(seed, 'people.gender', 'id')} % 2 WHEN 0 THEN 'Male' ELSE 'Female' END AS gender "
+            f"FROM (SELECT unnest(range(1, {_N_PEOPLE} + 1)) AS id)")
+
+
+PARSED_PEOPLE_SQL = f"WITH {_FIELDS} SELECT id, x, y, age, gender FROM pf WHERE ok"
+
+RENDERED_PEOPLE_SQL = f"""
+WITH {_FIELDS}
+SELECT concat_ws(',', coalesce(CAST(id AS VARCHAR), ''), coalesce(CAST(x AS VARCHAR), ''),
+                 coalesce(CAST(y AS VARCHAR), ''), coalesce(CAST(age AS VARCHAR), ''),
+                 coalesce(gender, '')) AS value
+FROM pf WHERE ok
+"""
+
+CLEAN_PEOPLE_SQL = f"""
+WITH {_FIELDS},
+v AS (
+  SELECT id, x, y, age,
+         CASE lower({sql.stripped('gender')}) WHEN 'male' THEN 'Male' WHEN 'female' THEN 'Female' END AS gender
+  FROM pf
+  WHERE ok AND id IS NOT NULL AND x IS NOT NULL AND y IS NOT NULL AND age IS NOT NULL
+    AND gender IS NOT NULL AND x BETWEEN 1 AND 10000 AND y BETWEEN 1 AND 10000
+    AND age BETWEEN 13 AND 70 AND lower({sql.stripped('gender')}) IN ('male', 'female')
+),
+r AS (SELECT DISTINCT id, x, y, age, gender FROM v)
+SELECT * FROM r WHERE id IN (SELECT id FROM r GROUP BY id HAVING count(*) = 1)
+"""
+
+INFECTED_REPORTS_SQL = f"""
+WITH {sql.lines_cte("i", "infected_lines", "reported_at")}
+SELECT key AS id, reported_at, CAST(count(*) AS BIGINT) AS copies
+FROM i WHERE kind = 'good' GROUP BY key, reported_at
+"""
+
+GENERATED_PEOPLE_SQL = _generated_people(42)
+
+POPULATION_FLAGGED_SQL = f"""
+SELECT *, CASE WHEN {sql.u(42, 'infected', 'id')} < 0.02 THEN 'yes' ELSE 'no' END AS infected
+FROM ({_generated_people(42)})
+"""

@@ -35,6 +35,7 @@ from tablesynth.sources.files import (
     refuse_input_target,
     write_csv,
 )
+from tablesynth.plans import sqlparts as sql
 from tablesynth.sources.storage import new_output_folder, read_named_table
 
 log = logging.getLogger(__name__)
@@ -348,3 +349,165 @@ def purchases_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     purchases_ingest_job(load_purchases(spark, tables_dir), load_customers(spark, tables_dir),
                          out + "/purchases", out + "/quarantine")
     return spark.read.parquet(out + "/purchases")
+
+
+# ---------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the tables customers and purchases.
+# Uniform row draws number the parent rows in one bucket, which is how the index is
+# built while the parent has at most 2^20 distinct rows.
+
+_CUSTOMER_COLS = "ID, Name, Age, CountryCode, Salary"
+_PURCHASE_COLS = "TransID, CustID, TransTotal, TransNumItems, TransDesc"
+
+
+def _sample(key: str) -> str:
+    return f"{sql.u(SEED, 'infected', key)} < 0.02"
+
+
+def _key_index(table: str, key: str) -> str:
+    """CTEs kx (key, m, start) and kn (total) numbering the rows of ``table`` by key."""
+    return (f"kc AS (SELECT {key} AS k, count(*) AS m FROM {table} GROUP BY {key}), "
+            f"kx AS (SELECT k, m, coalesce(sum(m) OVER (ORDER BY k NULLS FIRST ROWS BETWEEN "
+            f"UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start FROM kc), "
+            f"kn AS (SELECT sum(m) AS total FROM kc)")
+
+
+def _generated_customers(n: str) -> str:
+    return (f"SELECT ID, {sql.letters(SEED, 'customers.Name', 'ID', 10, 20)} AS Name, "
+            f"{sql.uniform_int(SEED, 'customers.Age', 'ID', 18, 100)} AS Age, "
+            f"{sql.uniform_int(SEED, 'customers.CountryCode', 'ID', 1, 500)} AS CountryCode, "
+            f"{sql.cents(SEED, 'customers.Salary', 'ID', 100, 10_000_000)} AS Salary "
+            f"FROM (SELECT unnest(range(1, {n} + 1)) AS ID)")
+
+
+def _generated_purchases(parents: str, n: str) -> str:
+    return (f"WITH {_key_index(parents, 'ID')}, "
+            f"d AS (SELECT TransID, {sql.h(SEED, 'purchases.CustID', 'TransID')} % (SELECT total FROM kn) AS pos "
+            f"FROM (SELECT unnest(range(1, {n} + 1)) AS TransID)) "
+            f"SELECT TransID, kx.k AS CustID, "
+            f"{sql.cents(SEED, 'purchases.TransTotal', 'TransID', 10, 2000)} AS TransTotal, "
+            f"{sql.uniform_int(SEED, 'purchases.TransNumItems', 'TransID', 1, 15)} AS TransNumItems, "
+            f"{sql.letters(SEED, 'purchases.TransDesc', 'TransID', 20, 50)} AS TransDesc "
+            f"FROM d JOIN kx ON d.pos >= kx.start AND d.pos < kx.start + kx.m")
+
+
+DRAW_INT_SQL = f"SELECT *, {sql.uniform_int(SEED, 'draw_int', 'ID', 1, 15)} AS draw_int FROM customers"
+
+DRAW_AMOUNT_SQL = f"SELECT *, {sql.cents(SEED, 'draw_amount', 'ID', 10, 2000)} AS draw_amount FROM customers"
+
+DRAW_CHOICE_SQL = (f"SELECT *, CASE {sql.h(SEED, 'draw_choice', 'ID')} % 2 WHEN 0 THEN 'Male' ELSE 'Female' END "
+                   f"AS draw_choice FROM customers")
+
+DRAW_NAME_SQL = f"SELECT *, {sql.letters(SEED, 'draw_name', 'ID', 10, 20)} AS draw_name FROM customers"
+
+CUSTOMER_ROW_IDS_SQL = "SELECT unnest(range(1, (SELECT count(*) FROM customers) + 1)) AS id"
+
+CUSTOMERS_SAMPLE_FLAGGED_SQL = (f"SELECT *, CASE WHEN {_sample('ID')} THEN 'yes' ELSE 'no' END AS infected "
+                                f"FROM customers")
+
+SAMPLED_CUSTOMERS_PURCHASES_SQL = (f"SELECT * FROM purchases WHERE CustID IN "
+                                   f"(SELECT ID FROM customers WHERE {_sample('ID')})")
+
+PURCHASES_SAMPLE_SQL = f"SELECT * FROM purchases WHERE {sql.u(SEED, 'sample', 'TransID')} < 0.02"
+
+CUSTOMER_DRAWS_SQL = f"""
+WITH rc AS (SELECT {_CUSTOMER_COLS}, count(*) AS m FROM customers GROUP BY ALL),
+rx AS (SELECT *, coalesce(sum(m) OVER (ORDER BY ID NULLS FIRST, Name NULLS FIRST, Age NULLS FIRST,
+         CountryCode NULLS FIRST, Salary NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+         AS start FROM rc),
+d AS (SELECT draw_id, {sql.h(SEED, 'draw', 'draw_id')} % (SELECT sum(m) FROM rc) AS pos
+      FROM (SELECT unnest(range(1, 301)) AS draw_id))
+SELECT draw_id, {_CUSTOMER_COLS} FROM d JOIN rx ON d.pos >= rx.start AND d.pos < rx.start + rx.m
+"""
+
+PURCHASES_DRAWN_CUSTOMER_SQL = f"""
+WITH {_key_index('customers', 'ID')},
+d AS (SELECT *, {sql.h(SEED, 'CustID', 'TransID')} % (SELECT total FROM kn) AS pos FROM purchases)
+SELECT TransID, kx.k AS CustID, TransTotal, TransNumItems, TransDesc
+FROM d JOIN kx ON d.pos >= kx.start AND d.pos < kx.start + kx.m
+"""
+
+PURCHASES_REPAIRED_SQL = f"""
+WITH {_key_index('customers', 'ID')},
+d AS (SELECT *, CASE WHEN CustID IS NULL OR CustID NOT IN (SELECT ID FROM customers)
+                     THEN {sql.h(SEED, 'CustID', 'TransID')} % (SELECT total FROM kn) END AS pos
+      FROM purchases)
+SELECT TransID, CASE WHEN pos IS NULL THEN CustID ELSE kx.k END AS CustID,
+       TransTotal, TransNumItems, TransDesc
+FROM d LEFT JOIN kx ON d.pos >= kx.start AND d.pos < kx.start + kx.m
+"""
+
+CUSTOMER_FANOUT_SQL = """
+SELECT c.ID, CAST(count(p.CustID) AS BIGINT) AS purchases
+FROM (SELECT DISTINCT ID FROM customers) c LEFT JOIN purchases p ON p.CustID = c.ID
+GROUP BY c.ID
+"""
+
+ORPHAN_PURCHASES_SQL = """
+SELECT * FROM purchases p WHERE NOT EXISTS (SELECT 1 FROM customers c WHERE c.ID = p.CustID)
+"""
+
+CUSTOMERS_WITHOUT_PURCHASES_SQL = """
+SELECT * FROM customers c WHERE NOT EXISTS (SELECT 1 FROM purchases p WHERE p.CustID = c.ID)
+"""
+
+PURCHASES_KNOWN_CUSTOMER_SQL = """
+SELECT p.*, CASE WHEN EXISTS (SELECT 1 FROM customers c WHERE c.ID = p.CustID) THEN 'yes' ELSE 'no' END
+       AS has_customer
+FROM purchases p
+"""
+
+CUSTOMERS_HAS_PURCHASE_SQL = """
+SELECT c.*, CASE WHEN EXISTS (SELECT 1 FROM purchases p WHERE p.CustID = c.ID) THEN 'yes' ELSE 'no' END
+       AS has_purchase
+FROM customers c
+"""
+
+RENDERED_CUSTOMERS_SQL = """
+SELECT concat_ws(',', coalesce(CAST(ID AS VARCHAR), ''), coalesce(Name, ''), coalesce(CAST(Age AS VARCHAR), ''),
+                 coalesce(CAST(CountryCode AS VARCHAR), ''), coalesce(CAST(Salary AS VARCHAR), '')) AS value
+FROM customers
+"""
+
+CUSTOMERS_CSV_RECORDS_SQL = (
+    "SELECT " + " || ',' || ".join([sql.csv_field("ID"), sql.csv_field("Name"), sql.csv_field("Age"),
+                                     sql.csv_field("CountryCode"), sql.csv_field(sql.shortest("Salary"))])
+    + " AS value FROM customers")
+
+PURCHASES_CSV_RECORDS_SQL = (
+    "SELECT " + " || ',' || ".join([sql.csv_field("TransID"), sql.csv_field("CustID"),
+                                     sql.csv_field(sql.shortest("TransTotal")), sql.csv_field("TransNumItems"),
+                                     sql.csv_field("TransDesc")])
+    + " AS value FROM purchases")
+
+GENERATED_CUSTOMERS_SQL = _generated_customers("(SELECT count(*) FROM customers)")
+
+GENERATED_PURCHASES_SQL = _generated_purchases("customers", "(SELECT count(*) FROM purchases)")
+
+RETAIL_BUILD_SQL = f"""
+WITH gc AS ({_generated_customers("(SELECT count(*) FROM customers)")}),
+gp AS ({_generated_purchases("gc", "(SELECT count(*) FROM purchases)")})
+SELECT gp.*, gc.Name, gc.Age, gc.CountryCode, gc.Salary FROM gp JOIN gc ON gp.CustID = gc.ID
+"""
+
+CLEAN_CUSTOMERS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT {_CUSTOMER_COLS} FROM customers
+  WHERE ID IS NOT NULL AND Name IS NOT NULL AND Age IS NOT NULL AND CountryCode IS NOT NULL
+    AND Salary IS NOT NULL AND regexp_full_match(Name, '[a-zA-Z]{{10,20}}')
+    AND Age BETWEEN 18 AND 100 AND CountryCode BETWEEN 1 AND 500 AND Salary BETWEEN 100 AND 10000000
+)
+SELECT * FROM v WHERE ID IN (SELECT ID FROM v GROUP BY ID HAVING count(*) = 1)
+"""
+
+CLEAN_PURCHASES_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT {_PURCHASE_COLS} FROM purchases
+  WHERE TransID IS NOT NULL AND CustID IS NOT NULL AND TransTotal IS NOT NULL
+    AND TransNumItems IS NOT NULL AND TransDesc IS NOT NULL
+    AND CustID IN (SELECT ID FROM customers)
+    AND TransTotal BETWEEN 10 AND 2000 AND TransNumItems BETWEEN 1 AND 15
+    AND regexp_full_match(TransDesc, '[a-zA-Z]{{20,50}}')
+)
+SELECT * FROM v WHERE TransID IN (SELECT TransID FROM v GROUP BY TransID HAVING count(*) = 1)
+"""

@@ -1,0 +1,139 @@
+"""Exactly-once, incremental table maintenance for micro-batch streams.
+
+A streaming job keeps a result table keyed by some id. Rather than rewriting the
+whole table per micro-batch, rows are spread over ``buckets`` hash buckets and only
+the buckets a batch touches are rebuilt:
+
+1. The batch's *delta* (whatever the job derives from the new rows) is written to
+   ``<root>/_deltas/bucket=b/batch=n``. Writing a batch again replaces exactly its
+   own partitions, so a batch replayed after a failure leaves the same delta.
+2. For the touched buckets, the job's merge function rebuilds the bucket's rows from
+   every delta up to and including batch n, and those bucket folders of
+   ``<root>/table`` are replaced with dynamic partition overwrite.
+
+Both steps are pure functions of the input rows up to batch n, so the result after a
+restart is the same however often a batch ran. The bucket list of a batch (at most
+``buckets`` numbers) is the only thing collected to the driver.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "bucket"
+BATCH = "batch"
+DEFAULT_BUCKETS = 16
+
+
+def bucket_of(key: Column, buckets: int) -> Column:
+    """The bucket of a key: a stable hash of it, modulo the bucket count."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists, through the Hadoop file system of the path."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
+
+
+def _dynamic(writer):
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+
+
+class BucketedTable:
+    """A result table under ``root`` maintained batch by batch, one bucket at a time.
+
+    ``delta_schema`` is the DDL of the delta rows (without bucket and batch); the
+    table's rows carry ``bucket`` plus whatever ``merge`` returns.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = DEFAULT_BUCKETS,
+                 fmt: str = "parquet"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+        self.buckets = buckets
+        self.fmt = fmt
+
+    @property
+    def deltas_path(self) -> str:
+        return f"{self.root}/_deltas"
+
+    @property
+    def table_path(self) -> str:
+        return f"{self.root}/table"
+
+    def write_delta(self, delta: DataFrame, batch_id: int) -> list[int]:
+        """Store a batch's delta; returns the buckets it touches."""
+        d = delta.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets)).withColumn(
+            BATCH, F.lit(int(batch_id)).cast("bigint"))
+        # One task per bucket: each (bucket, batch) folder gets a single file.
+        _dynamic(d.repartition(BUCKET).write.partitionBy(BUCKET, BATCH)).parquet(self.deltas_path)
+        touched = (self.spark.read.parquet(self.deltas_path)
+                   .where(F.col(BATCH) == int(batch_id)).select(BUCKET).distinct().collect())
+        return sorted(int(r[BUCKET]) for r in touched)
+
+    def history(self, buckets: list[int], upto: int) -> DataFrame:
+        """All deltas of the given buckets up to and including batch ``upto``."""
+        return (self.spark.read.parquet(self.deltas_path)
+                .where(F.col(BUCKET).isin(buckets) & (F.col(BATCH) <= int(upto))))
+
+    def replace_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
+        """Replace the given bucket folders of the table with ``rows``.
+
+        Every touched bucket gets one marker row (null key), so a bucket whose rows
+        all went away is still rewritten; readers drop marker rows.
+        """
+        data = rows.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets))
+        markers = self.spark.createDataFrame([(b,) for b in buckets], f"{BUCKET} INT")
+        for f in data.schema.fields:
+            if f.name != BUCKET:
+                markers = markers.withColumn(f.name, F.lit(None).cast(f.dataType))
+        out = data.unionByName(markers.select(*data.columns)).repartition(BUCKET)
+        writer = _dynamic(out.write.partitionBy(BUCKET))
+        writer.format(self.fmt).save(self.table_path)
+
+    def apply(self, delta: DataFrame, batch_id: int,
+              merge: Callable[[DataFrame, list[int]], DataFrame]) -> list[int]:
+        """Store the delta, then rebuild the touched buckets with ``merge(history, buckets)``."""
+        touched = self.write_delta(delta, batch_id)
+        if touched:
+            self.replace_buckets(merge(self.history(touched, batch_id), touched), touched)
+        return touched
+
+    def read(self) -> DataFrame:
+        """The current table rows, without bucket markers."""
+        df = self.spark.read.format(self.fmt).load(self.table_path)
+        return df.where(F.col(self.key).isNotNull()).drop(BUCKET)
+
+    def exists(self) -> bool:
+        return path_exists(self.spark, self.table_path)
+
+
+def run_available(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
+                  name: str | None = None) -> None:
+    """Run ``handler`` on every micro-batch of what is available now, then stop.
+
+    Progress lives in ``checkpoint``: running again after a stop resumes at the first
+    batch not committed, replaying at most the one batch in flight.
+    """
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    if name:
+        writer = writer.queryName(name)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    exc = query.exception()
+    if exc is not None:
+        raise RuntimeError(f"stream {name or ''} failed: {exc}")
+
+
+def line_stream(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
+                files_per_batch: int = 1) -> DataFrame:
+    """A stream of rows from files arriving in ``path``, ``files_per_batch`` per batch."""
+    return (spark.readStream.schema(schema).format(fmt)
+            .option("maxFilesPerTrigger", files_per_batch).load(path))
