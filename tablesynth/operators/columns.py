@@ -99,7 +99,8 @@ def random_letters(seed: int, tag: str, key: list[str | Column], length: Column,
     """``length`` letters, each drawn independently and uniformly from ``alphabet``.
 
     Letter p (1-based) of a row is keyed on (row key, p). A length of 0 or less gives
-    the empty string.
+    the empty string. This form evaluates a lambda per row; ``with_letters`` uses the
+    faster unrolled form for bounded lengths.
     """
     size = len(alphabet)
 
@@ -111,12 +112,39 @@ def random_letters(seed: int, tag: str, key: list[str | Column], length: Column,
     return F.when(length >= 1, letters).otherwise(F.lit(""))
 
 
+# Letters taken from one 52-bit draw as base-52 digits. Six digits span 52^6 < 2^35,
+# so each digit is uniform to within 52^6 / 2^52 (about 4e-6).
+LETTERS_PER_DRAW = 6
+# Longest string built with unrolled expressions; longer bounds use the lambda form.
+MAX_UNROLLED_LETTERS = 64
+
+
+def _unrolled_letters(df: DataFrame, name: str, seed: int, tag: str, keys: list[str | Column],
+                      length: Column, max_len: int, alphabet: str, method: str) -> DataFrame:
+    size = len(alphabet)
+    blocks = math.ceil(max_len / LETTERS_PER_DRAW)
+    hcols = [f"__{name}_draw{j + 1}" for j in range(blocks)]
+    out = df
+    for j, hc in enumerate(hcols):
+        out = out.withColumn(hc, keyed_hash(seed, tag, *keys, F.lit(j + 1), method=method))
+    letters = []
+    for i in range(max_len):
+        hc, k = hcols[i // LETTERS_PER_DRAW], i % LETTERS_PER_DRAW
+        letters.append(F.expr(f"substr('{alphabet}', cast(pmod({hc} div {size ** k}, {size}) + 1 as int), 1)"))
+    full = F.concat(*letters) if letters else F.lit("")
+    value = F.when(length >= 1, full.substr(F.lit(1), length)).otherwise(F.lit(""))
+    return out.withColumn(name, value).drop(*hcols)
+
+
 def with_letters(df: DataFrame, name: str, min_len: int, max_len: int, key: KeySpec,
                  seed: int | None = None, tag: str | None = None,
                  alphabet: str = ASCII_LETTERS, method: str = "md5") -> DataFrame:
     """Adds a string of letters whose length is uniform on min_len..max_len.
 
-    The length is drawn with tag ``<tag>.len``; equal bounds fix it.
+    The length is drawn with tag ``<tag>.len``; equal bounds fix it. For bounds up to
+    ``MAX_UNROLLED_LETTERS`` each 52-bit draw (keyed on the row key and a block
+    number 1, 2, ...) gives six letters as base-52 digits, least significant first,
+    and the expression stays inside whole-stage code generation.
     """
     if max_len < min_len or min_len < 0:
         raise ValueError(f"bad length range {min_len}..{max_len}")
@@ -125,4 +153,6 @@ def with_letters(df: DataFrame, name: str, min_len: int, max_len: int, key: KeyS
     keys = _keys(key)
     length = (F.lit(min_len) + F.pmod(keyed_hash(seed, t + ".len", *keys, method=method),
                                       F.lit(max_len - min_len + 1))).cast("int")
+    if max_len <= MAX_UNROLLED_LETTERS and len(alphabet) ** LETTERS_PER_DRAW < 2**40:
+        return _unrolled_letters(df, name, seed, t, keys, length, max_len, alphabet, method)
     return df.withColumn(name, random_letters(seed, t, keys, length, alphabet, method))

@@ -37,11 +37,12 @@ class Split(NamedTuple):
 def classify_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``line`` (stripped), ``key`` (BIGINT or null) and ``kind`` (good/blank/bad)."""
     line = strip_ws(F.col(value))
-    out = lines.withColumn("line", line).withColumn("key", parse_int64(first_field(F.col("line"))))
+    stripped = materialize(lines, [line.alias("line")], [F.col(c) for c in lines.columns])
+    key = parse_int64(first_field(F.col("line")))
     kind = (F.when(F.col("line") == "", F.lit(BLANK))
-            .when(F.col("key").isNull(), F.lit(BAD))
+            .when(key.isNull(), F.lit(BAD))
             .otherwise(F.lit(GOOD)))
-    return out.withColumn("kind", kind)
+    return stripped.select("*", key.alias("key"), kind.alias("kind"))
 
 
 def quarantine_rows(df: DataFrame, source: str, reason: Column | str, value: str = "value",
@@ -75,6 +76,16 @@ def _position(field: Column) -> Column:
         field.try_cast("decimal(7,2)"))
 
 
+def materialize(df: DataFrame, columns: list[Column], keep: list[str | Column]) -> DataFrame:
+    """``keep`` plus ``columns``, each computed once per row.
+
+    The columns pass through a one-element ``inline`` generator. Filters on them
+    then stay above it instead of being rewritten in terms of the expressions that
+    define them, which would repeat costly parsing once per reference.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*columns))))
+
+
 def parse_people_fields(lines: DataFrame, value: str = "value",
                         keep: tuple[str, ...] = ()) -> DataFrame:
     """The people fields of each line, with ``_blank`` and ``_ok`` (well formed) flags.
@@ -84,8 +95,10 @@ def parse_people_fields(lines: DataFrame, value: str = "value",
     digits and two decimals, and age is empty or a 32-bit integer. Empty fields are
     null; gender is kept as it is. Domains are not checked.
     """
+    base = [value, *keep]
     line = strip_ws(F.col(value))
-    f = F.split(line, ",", -1)
+    split = materialize(lines, [line.alias("_line"), F.split(line, ",", -1).alias("_f")], base)
+    f = F.col("_f")
     idf, xf, yf, agef, gf = (F.get(f, F.lit(i)) for i in range(5))
     well_formed = (
         (F.size(f) == 5)
@@ -94,16 +107,23 @@ def parse_people_fields(lines: DataFrame, value: str = "value",
         & ((yf == "") | yf.rlike(POSITION_PATTERN))
         & ((agef == "") | parse_int32(agef).isNotNull())
     )
-    ok = F.coalesce(well_formed, F.lit(False))
-    return lines.select(
-        F.col(value),
-        (line == "").alias("_blank"),
-        ok.alias("_ok"),
-        F.when(ok, parse_int64(idf)).alias("id"),
-        F.when(ok, _position(xf)).alias("x"),
-        F.when(ok, _position(yf)).alias("y"),
-        F.when(ok & (agef != ""), parse_int32(agef)).alias("age"),
-        F.when(ok & (gf != ""), gf).alias("gender"),
+    raw = materialize(split, [
+        (F.col("_line") == "").alias("_blank"),
+        F.coalesce(well_formed, F.lit(False)).alias("_ok"),
+        parse_int64(idf).alias("_id"),
+        _position(xf).alias("_x"),
+        _position(yf).alias("_y"),
+        F.when(agef != "", parse_int32(agef)).alias("_age"),
+        F.when(gf != "", gf).alias("_gender"),
+    ], base)
+    ok = F.col("_ok")
+    return raw.select(
+        F.col(value), "_blank", "_ok",
+        F.when(ok, F.col("_id")).alias("id"),
+        F.when(ok, F.col("_x")).alias("x"),
+        F.when(ok, F.col("_y")).alias("y"),
+        F.when(ok, F.col("_age")).alias("age"),
+        F.when(ok, F.col("_gender")).alias("gender"),
         *keep,
     )
 

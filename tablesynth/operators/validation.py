@@ -44,19 +44,23 @@ def _not_null(cols: list[str]) -> Column:
 
 
 def merge_records(valid: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(records, conflicting keys) from valid rows: one record per key without conflict."""
-    rec = F.struct(*[F.col(c) for c in columns])
-    per_key = valid.groupBy(key).agg(F.min(rec).alias("lo"), F.max(rec).alias("hi"))
-    records = per_key.where(F.col("lo") == F.col("hi")).select("lo.*")
-    conflicts = per_key.where(F.col("lo") != F.col("hi")).select(key)
+    """(records, conflicting keys) from valid rows: one record per key without conflict.
+
+    Identical rows collapse in a distinct (a hash aggregate, partial before the
+    shuffle); a key left with two or more records is a conflict. The records are
+    shuffled by key once, and that exchange serves both the count and the anti join.
+    """
+    distinct = valid.select(*columns).distinct()
+    conflicts = (distinct.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+                 .where(F.col("__n") > 1).select(key))
+    records = distinct.join(conflicts, key, "left_anti").select(*columns)
     return records, conflicts
 
 
 def _split_with_conflicts(checked: DataFrame, key: str, columns: list[str],
                           extra: tuple[str, ...] = ()) -> Split:
     valid = checked.where(F.col("reason").isNull())
-    records, conflicts = merge_records(valid, key, columns)
-    clean = records.join(conflicts, key, "left_anti").select(*columns)
+    clean, conflicts = merge_records(valid, key, columns)
     conflicted = (valid.join(conflicts, key, "left_semi")
                   .select(*columns, *extra, F.lit(CONFLICT).alias("reason")))
     rejected = checked.where(F.col("reason").isNotNull()).select(*columns, *extra, "reason")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from tablesynth.functions.draws import TWO_POW_52
 from tablesynth.functions.text import INTEGER_PATTERN, POSITION_PATTERN, WHITESPACE
-from tablesynth.operators.columns import ASCII_LETTERS, decimal_precision
+from tablesynth.operators.columns import ASCII_LETTERS, LETTERS_PER_DRAW, decimal_precision
 
 WS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
 INT_RE = INTEGER_PATTERN.strip("^$")
@@ -61,9 +61,14 @@ def cents(seed: int, tag: str, key: str, lo: float, hi: float) -> str:
 
 
 def letters(seed: int, tag: str, key: str, lo: int, hi: int) -> str:
+    """Six base-52 digits per 52-bit draw, as ``with_letters`` builds them."""
     length = f"({lo} + {h(seed, tag + '.len', key)} % {hi - lo + 1})"
-    letter = f"substr('{ASCII_LETTERS}', CAST(1 + {h(seed, tag, key, 'p')} % 52 AS INTEGER), 1)"
-    return f"array_to_string(list_transform(generate_series(1, {length}), lambda p: {letter}), '')"
+    parts = []
+    for i in range(hi):
+        draw = h(seed, tag, key, str(i // LETTERS_PER_DRAW + 1))
+        parts.append(f"substr('{ASCII_LETTERS}', CAST(({draw} // {52 ** (i % LETTERS_PER_DRAW)}) % 52 + 1 AS INTEGER), 1)")
+    full = " || ".join(parts) if parts else "''"
+    return f"CASE WHEN {length} >= 1 THEN substr({full}, 1, {length}) ELSE '' END"
 
 
 def csv_field(expr: str) -> str:

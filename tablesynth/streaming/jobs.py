@@ -160,8 +160,8 @@ def flagged_result(spark: SparkSession, root: str) -> DataFrame:
 
 def _clean_merge(key: str, columns: list[str]):
     def merge(history: DataFrame, touched: list[int]) -> DataFrame:
-        records, conflicts = merge_records(history, key, columns)
-        return records.join(conflicts, key, "left_anti").select(*columns)
+        records, _ = merge_records(history, key, columns)
+        return records
     return merge
 
 
