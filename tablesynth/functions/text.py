@@ -46,8 +46,14 @@ def first_field(c: Column) -> Column:
     return F.substring_index(c, ",", 1)
 
 
-def fixed2(c: Column) -> Column:
-    """A number as text with exactly two decimals and no grouping: 1.00, 10000.00."""
+def fixed2(c: Column, binary_float: bool = False) -> Column:
+    """A number as text with exactly two decimals and no grouping: 1.00, 10000.00.
+
+    Decimals and integers print exactly. Doubles (``binary_float``) round their exact
+    binary value half to even, as Python's ``:.2f`` does: 2.675 prints 2.67.
+    """
+    if binary_float:
+        return F.call_function("format_number", c, F.lit("0.00"))
     return c.cast("decimal(38,2)").cast("string")
 
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
 from tablesynth.functions.text import (
     POSITION_PATTERN,
@@ -145,7 +146,8 @@ def render_records(df: DataFrame, columns: list[str] | None = None, decimals: tu
     cols = columns or df.columns
     fields = []
     for c in cols:
-        v = fixed2(F.col(c)) if c in decimals else F.col(c).cast("string")
+        is_float = isinstance(df.schema[c].dataType, (DoubleType, FloatType))
+        v = fixed2(F.col(c), is_float) if c in decimals else F.col(c).cast("string")
         fields.append(F.coalesce(v, F.lit("")))
     return df.select(F.concat_ws(",", *fields).alias(name))
 
