@@ -25,6 +25,8 @@ def shared_folder(spark: SparkSession) -> str:
             folder = spark.conf.get(_CONF, None)
         except Exception:
             folder = None
+    if not folder:
+        folder = sc.getCheckpointDir()
     if not folder:
         if not sc.master.startswith("local"):
             raise RuntimeError(f"set {_CONF} to a folder every executor can reach")
