@@ -57,6 +57,7 @@ class Report:
 
 
 def _counts(df: DataFrame, col) -> dict:
+    """Rows per value of ``col``; callers map values to a bounded set first."""
     return {r[0]: r[1] for r in df.groupBy(col).count().collect()}
 
 
@@ -86,7 +87,8 @@ def uniform_reals(report: Report, dataset: str, check: str, df: DataFrame, col:
     """Check that reals in ``col`` are uniform on [lo, hi] over equal-width bins."""
     bins = _groups_for(n, 100)
     width = (hi - lo) / bins
-    b = F.least(F.floor((F.col(col).cast("double") - lo) / width), F.lit(bins - 1)).cast("int")
+    v = F.col(col).cast("double")
+    b = F.when(v.between(lo, hi), F.least(F.floor((v - lo) / width), F.lit(bins - 1))).otherwise(-1).cast("int")
     report.counts_within(dataset, f"{check} ({bins} bins)", _counts(df.select(b.alias("b")), "b"), n, 1 / bins,
                          range(bins))
 
@@ -116,7 +118,9 @@ def people_checks(report: Report, spark: SparkSession, out: str, n: int, p: floa
     report.add("people", "age in 13..70", s["age"] == 0, s["age"], 0)
     report.add("people", "gender Male or Female", s["g"] == 0, s["g"], 0)
     uniform_ints(report, "people", "age uniform", people.select("age"), 13, 70, n)
-    report.counts_within("people", "gender uniform", _counts(people, "gender"), n, 0.5, ["Male", "Female"])
+    gender = F.when(F.col("gender").isin("Male", "Female"), F.col("gender")).otherwise("other")
+    report.counts_within("people", "gender uniform", _counts(people.select(gender.alias("g")), "g"), n, 0.5,
+                         ["Male", "Female"])
     for col in ("x", "y"):
         uniform_reals(report, "people", f"{col} uniform", people, col, 1, 10000, n)
     if n >= 100_000:
@@ -163,7 +167,9 @@ def retail_checks(report: Report, spark: SparkSession, out: str, n_c: int, n_p:
     long_form = salary_text.where((F.col("s") != "Salary") & ~F.col("s").rlike(SHORTEST)).count()
     report.add("customers", "Salary in shortest form", long_form == 0, long_form, 0)
     uniform_ints(report, "customers", "Name length uniform", c.select(F.length("Name")), 10, 20, n_c)
-    letters = c.select(F.explode(F.split("Name", "")).alias("ch"))
+    ch = F.explode(F.split("Name", ""))
+    letters = c.select(ch.alias("ch")).select(
+        F.when(F.col("ch").rlike("^[a-zA-Z]$"), F.col("ch")).otherwise("other").alias("ch"))
     total = letters.count()
     report.counts_within("customers", "Name letters uniform", _counts(letters, "ch"), total, 1 / 52,
                          list(ASCII_LETTERS))
