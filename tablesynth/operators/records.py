@@ -60,9 +60,14 @@ def key_lines(lines: DataFrame, value: str = "value", source: str = "lines",
 
     Blank lines give nothing. ``keep`` names input columns carried along with the key.
     """
-    c = classify_lines(lines, value)
-    good = c.where(F.col("kind") == GOOD).select("key", "line", *keep)
-    bad = quarantine_rows(c.where(F.col("kind") == BAD), source, "bad key", value, keep)
+    return split_keyed(classify_lines(lines, value), value, source, keep)
+
+
+def split_keyed(classified: DataFrame, value: str = "value", source: str = "lines",
+                keep: tuple[str, ...] = ()) -> Split:
+    """``key_lines`` over lines already passed through ``classify_lines``."""
+    good = classified.where(F.col("kind") == GOOD).select("key", "line", *keep)
+    bad = quarantine_rows(classified.where(F.col("kind") == BAD), source, "bad key", value, keep)
     return Split(good, bad)
 
 

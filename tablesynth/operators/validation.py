@@ -3,9 +3,9 @@
 Each ``clean_*`` function splits its input into a clean table, unique on its key,
 and a quarantine with a reason per rejected row. Identical valid rows are one record.
 A key with two or more *different* valid records is a conflict and all of them are
-quarantined. Conflicts are found with one aggregate per key holding the least and
-greatest record: the aggregate is partial before the shuffle, so a hot key costs one
-small row per task, not its rows in one task.
+quarantined. Conflicts are found by counting the distinct records per key: both the
+distinct and the count aggregate partially before their shuffles, so the copies of a
+hot key cost one small row per task, not its rows in one task.
 """
 
 from __future__ import annotations
@@ -57,8 +57,10 @@ def merge_records(valid: DataFrame, key: str, columns: list[str]) -> tuple[DataF
     return records, conflicts
 
 
-def _split_with_conflicts(checked: DataFrame, key: str, columns: list[str],
-                          extra: tuple[str, ...] = ()) -> Split:
+def split_with_conflicts(checked: DataFrame, key: str, columns: list[str],
+                         extra: tuple[str, ...] = ()) -> Split:
+    """Checked rows (``reason`` null when valid) split into clean records, unique on
+    ``key``, and a quarantine of invalid and conflicting rows with their reason."""
     valid = checked.where(F.col("reason").isNull())
     clean, conflicts = merge_records(valid, key, columns)
     conflicted = (valid.join(conflicts, key, "left_semi")
@@ -89,7 +91,7 @@ def check_customers(customers: DataFrame) -> DataFrame:
 def clean_customers(customers: DataFrame) -> Split:
     """Clean customers: no nulls, Name 10..20 ASCII letters, Age 18..100,
     CountryCode 1..500, Salary 100.00..10000000.00; unique ID."""
-    return _split_with_conflicts(check_customers(customers), "ID", CUSTOMER_COLUMNS)
+    return split_with_conflicts(check_customers(customers), "ID", CUSTOMER_COLUMNS)
 
 
 def check_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
@@ -112,7 +114,7 @@ def check_purchases(purchases: DataFrame, customers: DataFrame) -> DataFrame:
 def clean_purchases(purchases: DataFrame, customers: DataFrame) -> Split:
     """Clean purchases: no nulls, a known CustID, TransTotal 10.00..2000.00,
     TransNumItems 1..15, TransDesc 20..50 ASCII letters; unique TransID."""
-    return _split_with_conflicts(check_purchases(purchases, customers), "TransID", PURCHASE_COLUMNS)
+    return split_with_conflicts(check_purchases(purchases, customers), "TransID", PURCHASE_COLUMNS)
 
 
 def check_people(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -142,8 +144,12 @@ def clean_people(lines: DataFrame, value: str = "value", source: str = "people_l
     The quarantine holds the original line text with a reason: malformed, null
     field, out of domain, or conflicting. Blank lines are dropped.
     """
-    checked = check_people(lines, value)
-    split = _split_with_conflicts(checked, "id", list(PEOPLE_COLUMNS), extra=(value,))
+    return split_people(check_people(lines, value), value, source)
+
+
+def split_people(checked: DataFrame, value: str = "value", source: str = "people_lines") -> Split:
+    """``clean_people`` over lines already passed through ``check_people``."""
+    split = split_with_conflicts(checked, "id", list(PEOPLE_COLUMNS), extra=(value,))
     quarantine = split.quarantine.select(F.lit(source).alias("source"), "reason",
                                          F.col(value).alias("value"))
     return Split(split.good, quarantine)
@@ -156,7 +162,12 @@ def infected_reports(lines: DataFrame, value: str = "value", time: str = "report
     Lines with equal key and time are one report whatever their spelling or payload.
     Bad lines go to quarantine with their text and time; blank lines are dropped.
     """
-    c = classify_lines(lines.select(value, time), value)
+    return split_reports(classify_lines(lines.select(value, time), value), value, time, source)
+
+
+def split_reports(c: DataFrame, value: str = "value", time: str = "reported_at",
+                  source: str = "infected_lines") -> Split:
+    """``infected_reports`` over report lines already passed through ``classify_lines``."""
     good = (c.where(F.col("kind") == GOOD).groupBy(F.col("key").alias("id"), F.col(time).alias("reported_at"))
             .agg(F.count(F.lit(1)).alias("copies")))
     bad = quarantine_rows(c.where(F.col("kind") == "bad"), source, "bad key", value,

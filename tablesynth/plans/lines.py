@@ -30,11 +30,12 @@ from tablesynth.operators.records import (
     GOOD,
     classify_lines,
     key_lines,
+    split_keyed,
 )
 from tablesynth.operators.sampling import FILE_COL, ROW_COL, sampled_flag, with_file_position
 from tablesynth.plans import sqlparts as sql
 from tablesynth.sources.files import read_written_lines, refuse_input_target, write_lines
-from tablesynth.sources.storage import new_output_folder, read_named_table
+from tablesynth.sources.storage import computed_once, new_output_folder, read_named_table
 
 log = logging.getLogger(__name__)
 
@@ -68,8 +69,13 @@ class FlagResult(NamedTuple):
 
 def flag_people(people: DataFrame, infected: DataFrame) -> FlagResult:
     """Every good people line, stripped, with ``,yes`` when any good report names its key."""
-    p = key_lines(people.select("value"), source="people_lines")
-    i = key_lines(infected.select("value"), source="infected_lines")
+    return flag_classified(classify_lines(people.select("value")), classify_lines(infected.select("value")))
+
+
+def flag_classified(people: DataFrame, infected: DataFrame) -> FlagResult:
+    """``flag_people`` over line tables already passed through ``classify_lines``."""
+    p = split_keyed(people, source="people_lines")
+    i = split_keyed(infected, source="infected_lines")
     marked = flag_membership(p.good, i.good, on="key", name="infected")
     flagged = marked.select(F.concat(F.col("line"), F.lit(","), F.col("infected")).alias("value"))
     return FlagResult(flagged, p.quarantine.unionByName(i.quarantine))
@@ -83,10 +89,14 @@ def flag_people_job(people: DataFrame, infected: DataFrame, out: str, quarantine
     """
     refuse_input_target(out, people, infected)
     refuse_input_target(quarantine_out, people, infected)
-    result = flag_people(people, infected)
-    write_lines(result.flagged, out)
-    result.quarantine.write.mode("overwrite").parquet(quarantine_out)
-    n = count_distinct_keys(key_lines(infected.select("value")).good, "key").first()[0]
+    # Each input is scanned and keyed once; the flagged lines, the quarantine and
+    # the count all read the kept keyed lines.
+    with computed_once(classify_lines(people.select("value"))) as p, \
+            computed_once(classify_lines(infected.select("value"))) as i:
+        result = flag_classified(p, i)
+        write_lines(result.flagged, out)
+        result.quarantine.write.mode("overwrite").parquet(quarantine_out)
+        n = count_distinct_keys(split_keyed(i).good, "key").first()[0]
     log.info("number of infected people: %d", n)
     return int(n)
 

@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 
 from tablesynth.functions.draws import keyed_hash, new_seed
 from tablesynth.operators.columns import id_range, uniform_cents
-from tablesynth.operators.records import PEOPLE_COLUMNS, key_lines, parse_people, parse_people_fields
+from tablesynth.operators.records import (
+    PEOPLE_COLUMNS,
+    classify_lines,
+    key_lines,
+    parse_people,
+    parse_people_fields,
+)
 from tablesynth.operators.sampling import sampled_flag
 from tablesynth.operators.sketches import approx_distinct
-from tablesynth.operators.validation import clean_people, infected_reports
+from tablesynth.operators.validation import check_people, split_people, split_reports
 from tablesynth.plans import sqlparts as sql
 from tablesynth.plans.lines import load_infected_lines, load_people_lines
 from tablesynth.sources.files import (
@@ -26,7 +32,7 @@ from tablesynth.sources.files import (
     refuse_input_target,
     write_delimited,
 )
-from tablesynth.sources.storage import new_output_folder
+from tablesynth.sources.storage import computed_once, new_output_folder
 
 log = logging.getLogger(__name__)
 
@@ -142,9 +148,10 @@ def write_people_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 def people_ingest_job(lines: DataFrame, out: str, quarantine_out: str) -> None:
     """Write the clean typed people table and its quarantine, replacing earlier loads."""
     refuse_input_target(out, lines)
-    split = clean_people(lines.select("value"))
-    split.good.write.mode("overwrite").parquet(out)
-    split.quarantine.write.mode("overwrite").parquet(quarantine_out)
+    with computed_once(check_people(lines.select("value"))) as checked:
+        split = split_people(checked)
+        split.good.write.mode("overwrite").parquet(out)
+        split.quarantine.write.mode("overwrite").parquet(quarantine_out)
 
 
 def people_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,9 +164,10 @@ def people_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def infected_ingest_job(lines: DataFrame, out: str, quarantine_out: str) -> None:
     """Write the report table (id, reported_at, copies) and the bad-line quarantine."""
     refuse_input_target(out, lines)
-    split = infected_reports(lines)
-    split.good.write.mode("overwrite").parquet(out)
-    split.quarantine.write.mode("overwrite").parquet(quarantine_out)
+    with computed_once(classify_lines(lines.select("value", "reported_at"))) as classified:
+        split = split_reports(classified)
+        split.good.write.mode("overwrite").parquet(out)
+        split.quarantine.write.mode("overwrite").parquet(quarantine_out)
 
 
 def infected_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from tablesynth.operators.membership import flag_membership, with_members, witho
 from tablesynth.operators.records import render_records
 from tablesynth.operators.sampling import bernoulli_sample, draw_rows, sampled_flag
 from tablesynth.operators.sketches import approx_distinct
-from tablesynth.operators.validation import clean_customers, clean_purchases
+from tablesynth.operators.validation import check_customers, check_purchases, split_with_conflicts
 from tablesynth.sources.files import (
     CUSTOMERS_DDL,
     PURCHASES_DDL,
@@ -36,7 +36,7 @@ from tablesynth.sources.files import (
     write_csv,
 )
 from tablesynth.plans import sqlparts as sql
-from tablesynth.sources.storage import new_output_folder, read_named_table
+from tablesynth.sources.storage import computed_once, new_output_folder, read_named_table
 
 log = logging.getLogger(__name__)
 
@@ -323,9 +323,10 @@ def retail_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customers_ingest_job(export: DataFrame, out: str, quarantine_out: str) -> None:
     """Write the clean customers table and its quarantine, replacing earlier loads."""
     refuse_input_target(out, export)
-    split = clean_customers(export)
-    split.good.write.mode("overwrite").parquet(out)
-    split.quarantine.write.mode("overwrite").parquet(quarantine_out)
+    with computed_once(check_customers(export)) as checked:
+        split = split_with_conflicts(checked, "ID", CUSTOMER_COLUMNS)
+        split.good.write.mode("overwrite").parquet(out)
+        split.quarantine.write.mode("overwrite").parquet(quarantine_out)
 
 
 def customers_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,9 +339,10 @@ def customers_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchases_ingest_job(export: DataFrame, known: DataFrame, out: str, quarantine_out: str) -> None:
     """Write the clean purchases table (known customers only) and its quarantine."""
     refuse_input_target(out, export, known)
-    split = clean_purchases(export, known)
-    split.good.write.mode("overwrite").parquet(out)
-    split.quarantine.write.mode("overwrite").parquet(quarantine_out)
+    with computed_once(check_purchases(export, known)) as checked:
+        split = split_with_conflicts(checked, "TransID", PURCHASE_COLUMNS)
+        split.good.write.mode("overwrite").parquet(out)
+        split.quarantine.write.mode("overwrite").parquet(quarantine_out)
 
 
 def purchases_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,7 +10,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
@@ -53,3 +56,19 @@ def read_named_table(spark: SparkSession, tables_dir: str, name: str,
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path(tables_dir, name))
+
+
+@contextmanager
+def computed_once(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` kept on the executors (memory, then local disk) while the block runs.
+
+    For one costly computation feeding several writes: each write reads the kept
+    blocks instead of scanning and parsing the input again. A block lost with its
+    executor is recomputed from the plan, which gives the same rows, since every
+    random value is keyed. The blocks are released when the block ends.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()

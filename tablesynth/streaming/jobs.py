@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesynth.operators.membership import flag_membership
-from tablesynth.operators.records import PEOPLE_COLUMNS, key_lines
+from tablesynth.operators.records import PEOPLE_COLUMNS, classify_lines, key_lines, split_keyed
 from tablesynth.operators.validation import (
     CONFLICT,
     PURCHASE_COLUMNS,
@@ -21,6 +21,7 @@ from tablesynth.operators.validation import (
     check_purchases,
     merge_records,
 )
+from tablesynth.sources.storage import computed_once
 from tablesynth.streaming.merge import (
     BUCKET,
     DEFAULT_BUCKETS,
@@ -94,13 +95,14 @@ def stream_registry(spark: SparkSession, reports: DataFrame, root: str, checkpoi
                      F.sum("reports").cast("bigint").alias("reports")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        split = key_lines(batch, source="infected_lines", keep=("reported_at",))
-        delta = (split.good.groupBy(F.col("key").alias("id"))
-                 .agg(F.min("reported_at").alias("first_reported_at"),
-                      F.max("reported_at").alias("last_reported_at"),
-                      F.count(F.lit(1)).alias("reports")))
-        _quarantine(split.quarantine, root, batch_id)
-        table.apply(delta, batch_id, merge)
+        with computed_once(classify_lines(batch)) as classified:
+            split = split_keyed(classified, source="infected_lines", keep=("reported_at",))
+            delta = (split.good.groupBy(F.col("key").alias("id"))
+                     .agg(F.min("reported_at").alias("first_reported_at"),
+                          F.max("reported_at").alias("last_reported_at"),
+                          F.count(F.lit(1)).alias("reports")))
+            _quarantine(split.quarantine, root, batch_id)
+            table.apply(delta, batch_id, merge)
 
     run_available(reports.select("value", "reported_at"), handle, checkpoint)
     return registry_result(spark, root)
@@ -141,9 +143,10 @@ def stream_flag(spark: SparkSession, people: DataFrame, reports: DataFrame, root
         return flagged.select("key", F.concat(F.col("line"), F.lit(","), F.col("flag")).alias("value"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        split = key_lines(batch, source="infected_lines", keep=("reported_at",))
-        _quarantine(split.quarantine, root, batch_id)
-        table.apply(split.good.select("key").distinct(), batch_id, merge)
+        with computed_once(classify_lines(batch)) as classified:
+            split = split_keyed(classified, source="infected_lines", keep=("reported_at",))
+            _quarantine(split.quarantine, root, batch_id)
+            table.apply(split.good.select("key").distinct(), batch_id, merge)
 
     run_available(reports.select("value", "reported_at"), handle, checkpoint)
     return flagged_result(spark, root)
@@ -183,11 +186,11 @@ def stream_clean_people(spark: SparkSession, lines: DataFrame, root: str, checkp
     conflicts = BucketedTable(spark, f"{root}/conflicts", key="id", buckets=buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = check_people(batch.select("value"))
-        _quarantine(checked.where(F.col("reason").isNotNull())
-                    .select(F.lit("people_lines").alias("source"), "reason", "value"), root, batch_id)
-        delta = checked.where(F.col("reason").isNull()).select(*cols, "value").distinct()
-        touched = table.apply(delta, batch_id, _clean_merge("id", cols))
+        with computed_once(check_people(batch.select("value"))) as checked:
+            _quarantine(checked.where(F.col("reason").isNotNull())
+                        .select(F.lit("people_lines").alias("source"), "reason", "value"), root, batch_id)
+            delta = checked.where(F.col("reason").isNull()).select(*cols, "value").distinct()
+            touched = table.apply(delta, batch_id, _clean_merge("id", cols))
         if touched:
             conflicts.replace_buckets(_conflict_rows(table.history(touched, batch_id), "id", cols, ("value",)),
                                       touched)
@@ -209,10 +212,10 @@ def stream_clean_purchases(spark: SparkSession, purchases: DataFrame, customers:
     conflicts = BucketedTable(spark, f"{root}/conflicts", key="TransID", buckets=buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = check_purchases(batch.select(*cols), customers)
-        _quarantine(checked.where(F.col("reason").isNotNull()), root, batch_id)
-        delta = checked.where(F.col("reason").isNull()).select(*cols).distinct()
-        touched = table.apply(delta, batch_id, _clean_merge("TransID", cols))
+        with computed_once(check_purchases(batch.select(*cols), customers)) as checked:
+            _quarantine(checked.where(F.col("reason").isNotNull()), root, batch_id)
+            delta = checked.where(F.col("reason").isNull()).select(*cols).distinct()
+            touched = table.apply(delta, batch_id, _clean_merge("TransID", cols))
         if touched:
             conflicts.replace_buckets(_conflict_rows(table.history(touched, batch_id), "TransID", cols, ()),
                                       touched)

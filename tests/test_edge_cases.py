@@ -235,3 +235,16 @@ def test_reassign_keeps_known_keys(spark):
     assert out[1] == 5 and out[4] == 6 and out[2] in (5, 6) and out[3] in (5, 6)
     with pytest.raises(NoParentsError):
         reassign_orphans(child, keys_df(spark, [], "p"), "t", "fk", "p", seed=3)
+
+
+def test_computed_once_keeps_then_releases(spark):
+    from pyspark import StorageLevel
+
+    from tablesynth.sources.storage import computed_once
+
+    df = spark.range(100).selectExpr("id", "id * 2 AS twice")
+    with computed_once(df) as kept:
+        assert kept.storageLevel == StorageLevel.MEMORY_AND_DISK
+        assert kept.where("twice % 4 = 0").count() == 50
+        assert kept.count() == 100
+    assert df.storageLevel == StorageLevel(False, False, False, False, 1)
