@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesynth.operators.membership import (
@@ -182,26 +182,35 @@ RECONCILE_COLUMNS = ["people_good", "people_blank", "people_bad", "infected_good
 def reconcile(people: DataFrame, infected: DataFrame) -> DataFrame:
     """One row of counts tying the people and infected files together.
 
-    Four one-row aggregates are stacked and summed, so no cross join is needed.
+    Each file is scanned once: its lines are counted per (kind, key), an aggregate
+    that is partial before its shuffle, so a hot key costs one row per task. The two
+    counts are joined full outer on the key, which is unique on both sides (blank
+    and bad lines have no key, so they never match and pass through on their side),
+    and one aggregate over the join gives every count.
     """
-    def kinds(df: DataFrame, prefix: str) -> DataFrame:
-        k = classify_lines(df.select("value")).select("kind")
-        return k.agg(*[F.count_if(F.col("kind") == kind).alias(f"{prefix}_{kind}")
-                       for kind in (GOOD, BLANK, BAD)])
-
-    p_good = key_lines(people.select("value")).good
-    i_good = key_lines(infected.select("value")).good
-    flags = (flag_membership(p_good, i_good, on="key", name="f")
-             .agg(F.count_if(F.col("f") == "yes").alias("yes_rows"),
-                  F.count_if(F.col("f") == "no").alias("no_rows")))
-    ids = (flag_membership(distinct_keys(i_good, "key"), p_good, on="key", name="m")
-           .agg(F.count(F.lit(1)).alias("infected_ids"),
-                F.count_if(F.col("m") == "yes").alias("infected_ids_matched"),
-                F.count_if(F.col("m") == "no").alias("infected_ids_unmatched")))
-    stacked = (kinds(people, "people").unionByName(kinds(infected, "infected"), allowMissingColumns=True)
-               .unionByName(flags, allowMissingColumns=True)
-               .unionByName(ids, allowMissingColumns=True))
-    return stacked.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in RECONCILE_COLUMNS])
+    def by_key(df: DataFrame, prefix: str) -> DataFrame:
+        return (classify_lines(df.select("value")).groupBy("kind", "key")
+                .agg(F.count(F.lit(1)).alias("n"))
+                .select(*[F.col(c).alias(f"{prefix}_{c}") for c in ("kind", "key", "n")]))
+
+    both = by_key(people, "p").join(by_key(infected, "i"), F.col("p_key") == F.col("i_key"), "full_outer")
+    person, reported = F.col("p_kind") == GOOD, F.col("i_kind") == GOOD
+    no_person, no_report = F.col("p_kind").isNull(), F.col("i_kind").isNull()
+
+    def lines(prefix: str, kind: str) -> Column:
+        return F.sum(F.when(F.col(f"{prefix}_kind") == kind, F.col(f"{prefix}_n")))
+
+    counts = [
+        lines("p", GOOD), lines("p", BLANK), lines("p", BAD),
+        lines("i", GOOD), lines("i", BLANK), lines("i", BAD),
+        F.sum(F.when(person & reported, F.col("p_n"))),
+        F.sum(F.when(person & no_report, F.col("p_n"))),
+        F.count_if(reported),
+        F.count_if(reported & person),
+        F.count_if(reported & no_person),
+    ]
+    return both.agg(*[F.coalesce(c, F.lit(0)).cast("bigint").alias(name)
+                      for c, name in zip(counts, RECONCILE_COLUMNS, strict=True)])
 
 
 def flag_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,3 +64,9 @@ def test_scans_read_only_needed_columns(spark):
     plan = plan_text(df)
     assert "ReadSchema: struct<ID:bigint>" in plan or "struct<ID:bigint>" in plan
     assert "TransDesc" not in plan
+
+
+def test_reconcile_scans_each_file_once(spark):
+    plan = plan_text(lines.flag_reconcile(spark, SF))
+    assert plan.count("people_lines.parquet") == 1
+    assert plan.count("infected_lines.parquet") == 1
