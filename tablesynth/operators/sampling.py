@@ -96,8 +96,9 @@ def build_row_index(df: DataFrame, columns: list[str], seed: int, tag: str = "bu
     # Reliable checkpoint in the session's checkpoint folder: later steps read the
     # distinct rows several times, and a lost executor must not force a rescan.
     rows = rows.checkpoint(eager=True)
-    stats = rows.agg(F.count(F.lit(1)).alias("d"), F.coalesce(F.sum("__m"), F.lit(0)).alias("n")).first()
-    distinct, total = int(stats["d"]), int(stats["n"])
+    stats = rows.agg(F.count(F.lit(1)).alias("d"), F.coalesce(F.sum("__m"), F.lit(0)).alias("n"),
+                     F.count_if(F.col("__m") >= heavy_rows).alias("heavy")).first()
+    distinct, total, heavy_n = int(stats["d"]), int(stats["n"]), int(stats["heavy"])
     nb = buckets or max(1, math.ceil(distinct / ROWS_PER_BUCKET))
     content = F.col(columns[0]) if len(columns) == 1 else length_prefixed(*columns)
     rows = rows.withColumn("__b", F.pmod(keyed_hash(seed, tag, content), F.lit(nb)))
@@ -117,7 +118,6 @@ def build_row_index(df: DataFrame, columns: list[str], seed: int, tag: str = "bu
     light = (ranked.where(F.col("__m") < heavy_rows)
              .select("__start", F.explode(F.sequence(F.lit(0), F.col("__m") - 1)).alias("__i"), *columns)
              .select((F.col("__start") + F.col("__i")).alias("__idx"), *columns))
-    heavy_n = rows.where(F.col("__m") >= heavy_rows).count()
     heavy = None
     if heavy_n:
         blk = F.lit(heavy_rows)

@@ -267,15 +267,17 @@ def purchases(parents: DataFrame, n: int = 300, seed: int | None = None, method:
     letters. No parents while n > 0 is an error."""
     seed = new_seed() if seed is None else seed
     spark = parents.sparkSession
+    # The draws run where the ids are made, in evenly sized range partitions; the key
+    # join comes last, so its output partitioning never limits the costly letters.
     df = id_range(spark, n, "TransID")
-    df = assign_foreign_key(df, parents, child_key="TransID", parent_key="ID", name="CustID", seed=seed,
-                            tag="purchases.CustID")
-    df = df.select("TransID", "CustID",
-                   uniform_cents(seed, "purchases.TransTotal", [F.col("TransID")], 10, 2000, method)
+    df = df.select("TransID", uniform_cents(seed, "purchases.TransTotal", [F.col("TransID")], 10, 2000, method)
                    .alias("TransTotal"))
     df = with_uniform_int(df, "TransNumItems", 1, 15, "TransID", seed, tag="purchases.TransNumItems",
                           method=method)
-    return with_letters(df, "TransDesc", 20, 50, "TransID", seed, tag="purchases.TransDesc", method=method)
+    df = with_letters(df, "TransDesc", 20, 50, "TransID", seed, tag="purchases.TransDesc", method=method)
+    df = assign_foreign_key(df, parents, child_key="TransID", parent_key="ID", name="CustID", seed=seed,
+                            tag="purchases.CustID")
+    return df.select(*PURCHASE_COLUMNS)
 
 
 def customers_file_generate(spark: SparkSession, tables_dir: str) -> DataFrame:
