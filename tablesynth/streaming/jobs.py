@@ -25,6 +25,7 @@ from tablesynth.sources.storage import computed_once
 from tablesynth.streaming.merge import (
     BUCKET,
     DEFAULT_BUCKETS,
+    ROLLUP_EVERY,
     BucketedTable,
     bucket_of,
     path_exists,
@@ -84,16 +85,19 @@ def distinct_count_result(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_registry(spark: SparkSession, reports: DataFrame, root: str, checkpoint: str,
-                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                    buckets: int = DEFAULT_BUCKETS, rollup_every: int = ROLLUP_EVERY) -> DataFrame:
     """Merge report batches into a registry: per id first/last report time and count."""
-    table = BucketedTable(spark, root, key="id", buckets=buckets)
-
-    def merge(history: DataFrame, touched: list[int]) -> DataFrame:
+    def combine(history: DataFrame) -> DataFrame:
         return (history.groupBy("id")
                 .agg(F.min("first_reported_at").alias("first_reported_at"),
                      F.max("last_reported_at").alias("last_reported_at"),
                      F.sum("reports").cast("bigint").alias("reports")))
 
+    def merge(history: DataFrame, touched: list[int]) -> DataFrame:
+        return combine(history)
+
+    table = BucketedTable(spark, root, key="id", buckets=buckets, compact=combine, rollup_every=rollup_every)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         with computed_once(classify_lines(batch)) as classified:
             split = split_keyed(classified, source="infected_lines", keep=("reported_at",))
@@ -119,13 +123,14 @@ def registry_result(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_flag(spark: SparkSession, people: DataFrame, reports: DataFrame, root: str, checkpoint: str,
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int = DEFAULT_BUCKETS, rollup_every: int = ROLLUP_EVERY) -> DataFrame:
     """Keep ``<root>/table`` equal to the people lines flagged by all reports so far.
 
     The people lines are keyed and bucketed once; after that each batch rebuilds only
     the buckets holding ids it reported, reading just those people buckets.
     """
-    table = BucketedTable(spark, root, key="key", buckets=buckets)
+    table = BucketedTable(spark, root, key="key", buckets=buckets, compact=lambda h: h.select("key").distinct(),
+                          rollup_every=rollup_every)
     people_path = f"{root}/_people"
     if not path_exists(spark, f"{root}/_ready/_SUCCESS"):
         p = key_lines(people.select("value"), source="people_lines")
@@ -175,14 +180,15 @@ def _conflict_rows(history: DataFrame, key: str, columns: list[str], extra: tupl
 
 
 def stream_clean_people(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str,
-                        buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                        buckets: int = DEFAULT_BUCKETS, rollup_every: int = ROLLUP_EVERY) -> DataFrame:
     """Ingest people lines into the clean people table, batch by batch.
 
     A later line that makes an id conflict removes the id's row from the table and
     sends all its lines to ``<root>/conflicts``.
     """
     cols = list(PEOPLE_COLUMNS)
-    table = BucketedTable(spark, root, key="id", buckets=buckets)
+    table = BucketedTable(spark, root, key="id", buckets=buckets, compact=lambda h: h.distinct(),
+                          rollup_every=rollup_every)
     conflicts = BucketedTable(spark, f"{root}/conflicts", key="id", buckets=buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -192,15 +198,16 @@ def stream_clean_people(spark: SparkSession, lines: DataFrame, root: str, checkp
             delta = checked.where(F.col("reason").isNull()).select(*cols, "value").distinct()
             touched = table.apply(delta, batch_id, _clean_merge("id", cols))
         if touched:
-            conflicts.replace_buckets(_conflict_rows(table.history(touched, batch_id), "id", cols, ("value",)),
-                                      touched)
+            history = table.merged_history(touched, batch_id)
+            conflicts.replace_buckets(_conflict_rows(history, "id", cols, ("value",)), touched)
 
     run_available(lines.select("value"), handle, checkpoint)
     return table.read().select(*cols)
 
 
 def stream_clean_purchases(spark: SparkSession, purchases: DataFrame, customers: DataFrame, root: str,
-                           checkpoint: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                           checkpoint: str, buckets: int = DEFAULT_BUCKETS,
+                           rollup_every: int = ROLLUP_EVERY) -> DataFrame:
     """Validate purchases against a fixed customers table into the clean purchases table.
 
     Invalid and orphan rows go to the batch quarantine; a TransID that becomes a
@@ -208,7 +215,8 @@ def stream_clean_purchases(spark: SparkSession, purchases: DataFrame, customers:
     again in a later batch merges with its earlier copy.
     """
     cols = list(PURCHASE_COLUMNS)
-    table = BucketedTable(spark, root, key="TransID", buckets=buckets)
+    table = BucketedTable(spark, root, key="TransID", buckets=buckets, compact=lambda h: h.distinct(),
+                          rollup_every=rollup_every)
     conflicts = BucketedTable(spark, f"{root}/conflicts", key="TransID", buckets=buckets)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -217,8 +225,8 @@ def stream_clean_purchases(spark: SparkSession, purchases: DataFrame, customers:
             delta = checked.where(F.col("reason").isNull()).select(*cols).distinct()
             touched = table.apply(delta, batch_id, _clean_merge("TransID", cols))
         if touched:
-            conflicts.replace_buckets(_conflict_rows(table.history(touched, batch_id), "TransID", cols, ()),
-                                      touched)
+            history = table.merged_history(touched, batch_id)
+            conflicts.replace_buckets(_conflict_rows(history, "TransID", cols, ()), touched)
 
     run_available(purchases.select(*cols), handle, checkpoint)
     return table.read().select(*cols)

@@ -14,6 +14,15 @@ the buckets a batch touches are rebuilt:
 Both steps are pure functions of the input rows up to batch n, so the result after a
 restart is the same however often a batch ran. The bucket list of a batch (at most
 ``buckets`` numbers) is the only thing collected to the driver.
+
+With a ``compact`` function (one that turns delta rows into fewer delta rows with
+the same meaning, such as a distinct or a re-aggregation), every ``rollup_every``-th
+batch also writes the touched buckets' compacted history as
+``<root>/_rollups/bucket=b/batch=n``. The history of a later batch is then the
+bucket's latest rollup from an *earlier* batch plus the deltas after it, so a batch
+reads one rollup and fewer than ``rollup_every`` deltas per bucket however long the
+stream has run, instead of every delta since the start. A replayed batch ignores
+its own earlier rollup and writes it again from the same inputs.
 """
 
 from __future__ import annotations
@@ -26,6 +35,7 @@ from pyspark.sql import functions as F
 BUCKET = "bucket"
 BATCH = "batch"
 DEFAULT_BUCKETS = 16
+ROLLUP_EVERY = 8
 
 
 def bucket_of(key: Column, buckets: int) -> Column:
@@ -53,12 +63,15 @@ class BucketedTable:
     """
 
     def __init__(self, spark: SparkSession, root: str, key: str, buckets: int = DEFAULT_BUCKETS,
-                 fmt: str = "parquet"):
+                 fmt: str = "parquet", compact: Callable[[DataFrame], DataFrame] | None = None,
+                 rollup_every: int = ROLLUP_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = key
         self.buckets = buckets
         self.fmt = fmt
+        self.compact = compact
+        self.rollup_every = max(1, int(rollup_every))
 
     @property
     def deltas_path(self) -> str:
@@ -68,6 +81,10 @@ class BucketedTable:
     def table_path(self) -> str:
         return f"{self.root}/table"
 
+    @property
+    def rollups_path(self) -> str:
+        return f"{self.root}/_rollups"
+
     def write_delta(self, delta: DataFrame, batch_id: int) -> list[int]:
         """Store a batch's delta; returns the buckets it touches."""
         d = delta.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets)).withColumn(
@@ -79,9 +96,43 @@ class BucketedTable:
         return sorted(int(r[BUCKET]) for r in touched)
 
     def history(self, buckets: list[int], upto: int) -> DataFrame:
-        """All deltas of the given buckets up to and including batch ``upto``."""
-        return (self.spark.read.parquet(self.deltas_path)
-                .where(F.col(BUCKET).isin(buckets) & (F.col(BATCH) <= int(upto))))
+        """Delta rows standing for every delta of the given buckets up to batch ``upto``.
+
+        Without compaction these are all the deltas; with it, each bucket's latest
+        rollup from before ``upto`` and the deltas after that rollup.
+        """
+        deltas = (self.spark.read.parquet(self.deltas_path)
+                  .where(F.col(BUCKET).isin(buckets) & (F.col(BATCH) <= int(upto))))
+        if self.compact is None or not path_exists(self.spark, self.rollups_path):
+            return deltas
+        rolls = (self.spark.read.parquet(self.rollups_path)
+                 .where(F.col(BUCKET).isin(buckets) & (F.col(BATCH) < int(upto))))
+        # One row per bucket: a size bound that holds at any data volume.
+        since = F.broadcast(rolls.groupBy(BUCKET).agg(F.max(BATCH).alias("__since")))
+        rolled = rolls.join(since, BUCKET).where(F.col(BATCH) == F.col("__since")).drop("__since")
+        later = (deltas.join(since, BUCKET, "left")
+                 .where(F.col(BATCH) > F.coalesce(F.col("__since"), F.lit(-1))).drop("__since"))
+        return later.unionByName(rolled)
+
+    def rolls_up(self, batch_id: int) -> bool:
+        """Whether batch ``batch_id`` writes a rollup of the buckets it touches."""
+        return self.compact is not None and (int(batch_id) + 1) % self.rollup_every == 0
+
+    def merged_history(self, buckets: list[int], upto: int) -> DataFrame:
+        """The history of the given buckets up to ``upto``, compacted when it can be.
+
+        On a rollup batch this is the rollup written for it (by ``apply``).
+        """
+        if not self.rolls_up(upto):
+            return self.history(buckets, upto)
+        return (self.spark.read.parquet(self.rollups_path)
+                .where(F.col(BUCKET).isin(buckets) & (F.col(BATCH) == int(upto))))
+
+    def _write_rollup(self, buckets: list[int], upto: int) -> None:
+        rows = self.compact(self.history(buckets, upto).drop(BUCKET, BATCH))
+        rows = rows.withColumn(BUCKET, bucket_of(F.col(self.key), self.buckets)).withColumn(
+            BATCH, F.lit(int(upto)).cast("bigint"))
+        _dynamic(rows.repartition(BUCKET).write.partitionBy(BUCKET, BATCH)).parquet(self.rollups_path)
 
     def replace_buckets(self, rows: DataFrame, buckets: list[int]) -> None:
         """Replace the given bucket folders of the table with ``rows``.
@@ -103,7 +154,9 @@ class BucketedTable:
         """Store the delta, then rebuild the touched buckets with ``merge(history, buckets)``."""
         touched = self.write_delta(delta, batch_id)
         if touched:
-            self.replace_buckets(merge(self.history(touched, batch_id), touched), touched)
+            if self.rolls_up(batch_id):
+                self._write_rollup(touched, batch_id)
+            self.replace_buckets(merge(self.merged_history(touched, batch_id), touched), touched)
         return touched
 
     def read(self) -> DataFrame:

@@ -49,9 +49,10 @@ def test_stream_flag_and_count_across_restarts(spark):
     src, root, cp = base + "/src", base + "/out", base + "/cp"
     people = spark.createDataFrame([(v,) for v in PEOPLE], PEOPLE_LINES_DDL)
     drop_files(spark, src, BATCHES[:2])
-    stream_flag(spark, people, line_stream(spark, src, REPORT_LINES_DDL), root, cp, buckets=4)
+    stream_flag(spark, people, line_stream(spark, src, REPORT_LINES_DDL), root, cp, buckets=4, rollup_every=2)
     drop_files(spark, src, BATCHES[2:])
-    got = stream_flag(spark, people, line_stream(spark, src, REPORT_LINES_DDL), root, cp, buckets=4)
+    got = stream_flag(spark, people, line_stream(spark, src, REPORT_LINES_DDL), root, cp, buckets=4,
+                      rollup_every=2)
     everything = reports(spark, [x for b in BATCHES for x in b])
     assert rows(got) == rows(flag_people(people, everything).flagged)
 
@@ -65,9 +66,11 @@ def test_registry_merges_late_rows(spark):
     base = new_output_folder(spark, "registry_test")
     src = base + "/src"
     drop_files(spark, src, BATCHES[:1])
-    stream_registry(spark, line_stream(spark, src, REPORT_LINES_DDL), base + "/out", base + "/cp", buckets=4)
+    stream_registry(spark, line_stream(spark, src, REPORT_LINES_DDL), base + "/out", base + "/cp", buckets=4,
+                    rollup_every=2)
     drop_files(spark, src, BATCHES[1:])
-    got = stream_registry(spark, line_stream(spark, src, REPORT_LINES_DDL), base + "/out", base + "/cp", buckets=4)
+    got = stream_registry(spark, line_stream(spark, src, REPORT_LINES_DDL), base + "/out", base + "/cp", buckets=4,
+                          rollup_every=2)
     reg = {r.id: r for r in got.collect()}
     assert set(reg) == {5, 7, 9, 12}
     assert reg[5].reports == 3 and reg[5].first_reported_at == T0 and reg[5].last_reported_at == T0 + dt.timedelta(hours=3)
@@ -97,7 +100,7 @@ def test_stream_people_conflict_appears_later(spark):
     for c in chunks:
         spark.createDataFrame([(v,) for v in c], PEOPLE_LINES_DDL).coalesce(1).write.mode("append").parquet(src)
     got = stream_clean_people(spark, line_stream(spark, src, PEOPLE_LINES_DDL), base + "/out", base + "/cp",
-                              buckets=4)
+                              buckets=4, rollup_every=2)
     everything = spark.createDataFrame([(v,) for c in chunks for v in c], PEOPLE_LINES_DDL)
     assert rows(got) == rows(clean_people(everything).good)
     assert sorted(r.id for r in got.collect()) == [1, 4]
@@ -116,7 +119,36 @@ def test_stream_purchases_match_batch(spark):
          .coalesce(1).write.mode("append").parquet(src))
     customers = spark.createDataFrame([(7,), (8,)], "ID BIGINT")
     got = stream_clean_purchases(spark, line_stream(spark, src, schema), customers, base + "/out", base + "/cp",
-                                 buckets=4)
+                                 buckets=4, rollup_every=2)
     everything = spark.read.parquet(src)
     assert rows(got) == rows(clean_purchases(everything, customers).good)
     assert [r.TransID for r in got.collect()] == [1]
+
+
+def _summed(history):
+    return history.groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def test_compacted_history_gives_the_same_table(spark):
+    plain = BucketedTable(spark, new_output_folder(spark, "plain_test"), key="id", buckets=3)
+    rolled = BucketedTable(spark, new_output_folder(spark, "rolled_test"), key="id", buckets=3, compact=_summed,
+                           rollup_every=2)
+    for batch in range(5):
+        delta = spark.createDataFrame([(i, batch + 1) for i in range(batch, batch + 4)], "id BIGINT, n BIGINT")
+        for table in (plain, rolled):
+            table.apply(delta, batch, lambda h, touched: _summed(h))
+    assert rows(plain.read()) == rows(rolled.read())
+    # Batch 3 rolled up ids 0..6; the history of batch 4 is that rollup plus its own delta.
+    assert rolled.history([0, 1, 2], 4).count() == 7 + 4
+    assert plain.history([0, 1, 2], 4).count() == 20
+
+
+def test_replayed_batch_with_rollups_is_not_counted_twice(spark):
+    table = BucketedTable(spark, new_output_folder(spark, "replay_rollup_test"), key="id", buckets=4,
+                          compact=_summed, rollup_every=2)
+    delta = spark.createDataFrame([(1, 2), (2, 1)], "id BIGINT, n BIGINT")
+    table.apply(delta, 0, lambda h, touched: _summed(h))
+    table.apply(delta, 1, lambda h, touched: _summed(h))
+    table.apply(delta, 1, lambda h, touched: _summed(h))
+    table.apply(delta, 2, lambda h, touched: _summed(h))
+    assert {r.id: r.n for r in table.read().collect()} == {1: 6, 2: 3}
