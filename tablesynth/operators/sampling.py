@@ -28,6 +28,7 @@ from pyspark.sql.window import Window
 
 from tablesynth.functions.draws import keyed_hash, keyed_uniform, length_prefixed, new_seed
 from tablesynth.operators.columns import id_range
+from tablesynth.sources.storage import shared_folder
 
 # Groups of identical rows at least this large are looked up by index block.
 HEAVY_ROWS = 4096
@@ -95,6 +96,7 @@ def build_row_index(df: DataFrame, columns: list[str], seed: int, tag: str = "bu
     rows = df.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("__m"))
     # Reliable checkpoint in the session's checkpoint folder: later steps read the
     # distinct rows several times, and a lost executor must not force a rescan.
+    shared_folder(spark)
     rows = rows.checkpoint(eager=True)
     stats = rows.agg(F.count(F.lit(1)).alias("d"), F.coalesce(F.sum("__m"), F.lit(0)).alias("n"),
                      F.count_if(F.col("__m") >= heavy_rows).alias("heavy")).first()
