@@ -251,9 +251,19 @@ def sample_then_flag(lines: DataFrame, p: float, seed: int, tag: str = "infected
     ``sampled`` tells whether this very row was kept; ``value`` ends in ``,yes`` when
     any row with an equal key was kept.
     """
+    return flag_sampled(sampled_lines(lines, p, seed, tag))
+
+
+def sampled_lines(lines: DataFrame, p: float, seed: int, tag: str = "infected") -> DataFrame:
+    """Lines classified by key (see ``classify_lines``), with ``sampled`` per row."""
     pos = with_file_position(lines.select("value"))
     marked = pos.withColumn("sampled", sampled_flag(p, [F.col(FILE_COL), F.col(ROW_COL)], seed, tag))
-    split = key_lines(marked, source="people_lines", keep=("sampled",))
+    return classify_lines(marked.drop(FILE_COL, ROW_COL))
+
+
+def flag_sampled(classified: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``sample_then_flag`` over the rows of ``sampled_lines``."""
+    split = split_keyed(classified, source="people_lines", keep=("sampled",))
     kept = split.good.where(F.col("sampled"))
     flagged = flag_membership(split.good, kept, on="key", name="infected")
     out = flagged.select(F.concat(F.col("line"), F.lit(","), F.col("infected")).alias("value"), "sampled")
@@ -262,10 +272,12 @@ def sample_then_flag(lines: DataFrame, p: float, seed: int, tag: str = "infected
 
 def sample_then_flag_people(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag every people line by whether its id is among a 2% row sample's ids."""
-    flagged, quarantine = sample_then_flag(load_people_lines(spark, tables_dir), 0.02, 42)
     out = new_output_folder(spark, "sample_then_flag_people")
-    flagged.write.mode("overwrite").parquet(out + "/flagged")
-    quarantine.write.mode("overwrite").parquet(out + "/quarantine")
+    # The lines are scanned, drawn and keyed once for the flagged table and the quarantine.
+    with computed_once(sampled_lines(load_people_lines(spark, tables_dir), 0.02, 42)) as classified:
+        flagged, quarantine = flag_sampled(classified)
+        flagged.write.mode("overwrite").parquet(out + "/flagged")
+        quarantine.write.mode("overwrite").parquet(out + "/quarantine")
     return spark.read.parquet(out + "/flagged")
 
 
