@@ -60,13 +60,14 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType | None =
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: str | StructType,
-             multi_line: bool = True) -> DataFrame:
+             multi_line: bool = False) -> DataFrame:
     """CSV with a header line per file (dropped unchecked) and RFC 4180 quoting.
 
-    Quoted fields may span lines when ``multi_line`` is on (files are then read whole,
-    one task each; turn it off for splittable reads of single-line records). White
-    space is kept; an empty unquoted field is null. A record that does not fit the
-    schema fails the read.
+    Records are single lines by default, so large files split into many tasks; quoted
+    commas and doubled quotes need nothing more. Turn ``multi_line`` on for exports
+    whose quoted fields hold line breaks: each file is then read whole by one task.
+    White space is kept; an empty unquoted field is null. A record that does not fit
+    the schema fails the read.
     """
     return spark.read.csv(path, schema=schema, header=True, quote='"', escape='"',
                           multiLine=multi_line, mode="FAILFAST", ignoreLeadingWhiteSpace=False,

@@ -141,6 +141,32 @@ def test_csv_reader_drops_first_line_as_header(spark):
     assert read_csv(spark, folder, "ID BIGINT, Name STRING").count() == 2
 
 
+def test_csv_line_breaks_in_quotes_need_multi_line(spark):
+    folder = new_output_folder(spark, "csv_multi_line")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        f.write('ID,Name\r\n1,"two\r\nlines"\r\n2,"x,y"\r\n')
+    rows = read_csv(spark, folder, "ID BIGINT, Name STRING", multi_line=True).orderBy("ID").collect()
+    # Spark's parser writes a line break inside quotes as LF, whatever its bytes were.
+    assert [(r.ID, r.Name) for r in rows] == [(1, "two\nlines"), (2, "x,y")]
+
+
+def test_csv_reads_split_large_files(spark):
+    folder = new_output_folder(spark, "csv_split")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "a.csv"), "w", newline="") as f:
+        f.write("ID,Name\r\n" + "".join(f'{i},"n,{i}"\r\n' for i in range(1, 20001)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        df = read_csv(spark, folder, "ID BIGINT, Name STRING")
+        assert df.rdd.getNumPartitions() > 1
+        got = df.agg(F.count("*").alias("n"), F.sum("ID").alias("s"),
+                     F.count_if(F.col("Name") != F.concat(F.lit("n,"), F.col("ID").cast("string"))).alias("bad"))
+        assert tuple(got.first()) == (20000, 20000 * 20001 // 2, 0)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_csv_writer_dialect_bytes(spark):
     folder = new_output_folder(spark, "csv_dialect")
     df = spark.createDataFrame([(1, 'b"c', "12.00"), (2, "x,y", "12.50"), (3, " sp ", "12.05"),
