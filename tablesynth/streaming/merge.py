@@ -12,8 +12,10 @@ the buckets a batch touches are rebuilt:
    ``<root>/table`` are replaced with dynamic partition overwrite.
 
 Both steps are pure functions of the input rows up to batch n, so the result after a
-restart is the same however often a batch ran. The bucket list of a batch (at most
-``buckets`` numbers) is the only thing collected to the driver.
+restart is the same however often a batch ran. Nothing is collected to the driver:
+the buckets a batch touched, and the folders a rebuild reads, are found by listing
+folder names of the touched buckets, and Spark then lists and reads only those
+folders, never the whole delta history.
 
 With a ``compact`` function (one that turns delta rows into fewer delta rows with
 the same meaning, such as a distinct or a re-aggregation), every ``rollup_every``-th
@@ -55,6 +57,19 @@ def _dynamic(writer):
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a glob pattern, through the Hadoop file system of the pattern."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p)
+    return [str(st.getPath().toString()) for st in found] if found is not None else []
+
+
+def _partition_value(path: str) -> int:
+    return int(path.rstrip("/").rsplit("/", 1)[-1].split("=", 1)[1])
+
+
 class BucketedTable:
     """A result table under ``root`` maintained batch by batch, one bucket at a time.
 
@@ -91,28 +106,43 @@ class BucketedTable:
             BATCH, F.lit(int(batch_id)).cast("bigint"))
         # One task per bucket: each (bucket, batch) folder gets a single file.
         _dynamic(d.repartition(BUCKET).write.partitionBy(BUCKET, BATCH)).parquet(self.deltas_path)
-        touched = (self.spark.read.parquet(self.deltas_path)
-                   .where(F.col(BATCH) == int(batch_id)).select(BUCKET).distinct().collect())
-        return sorted(int(r[BUCKET]) for r in touched)
+        # The batch's folders name its buckets: a listing of at most ``buckets`` folders.
+        written = matching_paths(self.spark, f"{self.deltas_path}/{BUCKET}=*/{BATCH}={int(batch_id)}")
+        return sorted({_partition_value(path.rstrip("/").rsplit("/", 1)[0]) for path in written})
+
+    def _batches(self, base: str, bucket: int) -> dict[int, str]:
+        """{batch: folder} under ``base`` for one bucket, from folder names alone."""
+        return {_partition_value(path): path
+                for path in matching_paths(self.spark, f"{base}/{BUCKET}={int(bucket)}/{BATCH}=*")}
+
+    def _read(self, base: str, paths: list[str]) -> DataFrame:
+        return self.spark.read.option("basePath", base).parquet(*paths)
 
     def history(self, buckets: list[int], upto: int) -> DataFrame:
         """Delta rows standing for every delta of the given buckets up to batch ``upto``.
 
         Without compaction these are all the deltas; with it, each bucket's latest
-        rollup from before ``upto`` and the deltas after that rollup.
+        rollup from before ``upto`` and the deltas after that rollup. The folders to
+        read are chosen from their names, so Spark lists and reads only those.
         """
-        deltas = (self.spark.read.parquet(self.deltas_path)
-                  .where(F.col(BUCKET).isin(buckets) & (F.col(BATCH) <= int(upto))))
-        if self.compact is None or not path_exists(self.spark, self.rollups_path):
-            return deltas
-        rolls = (self.spark.read.parquet(self.rollups_path)
-                 .where(F.col(BUCKET).isin(buckets) & (F.col(BATCH) < int(upto))))
-        # One row per bucket: a size bound that holds at any data volume.
-        since = F.broadcast(rolls.groupBy(BUCKET).agg(F.max(BATCH).alias("__since")))
-        rolled = rolls.join(since, BUCKET).where(F.col(BATCH) == F.col("__since")).drop("__since")
-        later = (deltas.join(since, BUCKET, "left")
-                 .where(F.col(BATCH) > F.coalesce(F.col("__since"), F.lit(-1))).drop("__since"))
-        return later.unionByName(rolled)
+        deltas, rolls = [], []
+        for b in buckets:
+            since = -1
+            if self.compact is not None:
+                earlier = {k: path for k, path in self._batches(self.rollups_path, b).items() if k < int(upto)}
+                if earlier:
+                    since = max(earlier)
+                    rolls.append(earlier[since])
+            deltas += [path for k, path in sorted(self._batches(self.deltas_path, b).items())
+                       if since < k <= int(upto)]
+        parts = ([self._read(self.deltas_path, deltas)] if deltas else []) + (
+            [self._read(self.rollups_path, rolls)] if rolls else [])
+        if not parts:
+            raise ValueError(f"no history under {self.root} for buckets {buckets} up to batch {upto}")
+        out = parts[0]
+        for more in parts[1:]:
+            out = out.unionByName(more)
+        return out
 
     def rolls_up(self, batch_id: int) -> bool:
         """Whether batch ``batch_id`` writes a rollup of the buckets it touches."""
@@ -125,8 +155,8 @@ class BucketedTable:
         """
         if not self.rolls_up(upto):
             return self.history(buckets, upto)
-        return (self.spark.read.parquet(self.rollups_path)
-                .where(F.col(BUCKET).isin(buckets) & (F.col(BATCH) == int(upto))))
+        paths = [f"{self.rollups_path}/{BUCKET}={int(b)}/{BATCH}={int(upto)}" for b in buckets]
+        return self._read(self.rollups_path, [p for p in paths if path_exists(self.spark, p)])
 
     def _write_rollup(self, buckets: list[int], upto: int) -> None:
         rows = self.compact(self.history(buckets, upto).drop(BUCKET, BATCH))

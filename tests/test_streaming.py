@@ -140,6 +140,9 @@ def test_compacted_history_gives_the_same_table(spark):
     assert rows(plain.read()) == rows(rolled.read())
     # Batch 3 rolled up ids 0..6; the history of batch 4 is that rollup plus its own delta.
     assert rolled.history([0, 1, 2], 4).count() == 7 + 4
+    read = rolled.history([0, 1, 2], 4).inputFiles()
+    assert read and all(("/_rollups/" in f and "/batch=3/" in f) or ("/_deltas/" in f and "/batch=4/" in f)
+                        for f in read)
     assert plain.history([0, 1, 2], 4).count() == 20
 
 
