@@ -61,7 +61,11 @@ def stream_distinct_count(spark: SparkSession, reports: DataFrame, root: str, ch
     def handle(batch: DataFrame, batch_id: int) -> None:
         new = batch.count()
         prior = 0
-        if path_exists(spark, f"{root}/counts"):
+        last = f"{root}/counts/batch={int(batch_id) - 1}"
+        if path_exists(spark, last):
+            # The previous batch's row holds the running total up to it.
+            prior = spark.read.parquet(last).first()["infected_ids"]
+        elif path_exists(spark, f"{root}/counts"):
             prior = (spark.read.parquet(f"{root}/counts").where(F.col("batch") < int(batch_id))
                      .agg(F.coalesce(F.sum("new_ids"), F.lit(0))).first()[0])
         row = [(int(batch_id), int(new), int(prior) + int(new))]
