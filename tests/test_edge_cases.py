@@ -99,6 +99,7 @@ def test_flag_strips_and_matches_leading_zeros(spark):
 
 
 def test_bad_and_blank_lines(spark):
+    # Made up for the test: blank, header-like and deliberately malformed key lines.
     split = key_lines(lines_df(spark, ["", "  ", "ID,x", "1.0,x", "1_000,x", "+5,x",
                                        "99999999999999999999,x", " 12 ,y"]))
     assert sorted(r.key for r in split.good.collect()) == [5]
@@ -124,6 +125,7 @@ def test_render_nulls_keep_field_positions(spark):
 
 
 def test_people_parsing_domains_not_checked(spark):
+    # Made up for the test: people lines with out-of-domain, empty and malformed fields.
     split = parse_people(lines_df(spark, ["1,1.5,0250.50,999,F", "2,,,,", "3,1,2,41.5,Male",
                                           "4,1,2,3,Male,extra", "5,123456.00,1,1,M"]))
     good = {r.id: r for r in split.good.collect()}

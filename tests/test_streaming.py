@@ -94,6 +94,8 @@ def test_replayed_batch_is_not_counted_twice(spark):
 def test_stream_people_conflict_appears_later(spark):
     base = new_output_folder(spark, "people_stream_test")
     src = base + "/src"
+    # Made up for the test: people lines arriving in three files, with a malformed
+    # line and an id whose second line conflicts with its first.
     chunks = [["1,10.00,20.00,30,Male", "2,10,20,30,female", "bad line"],
               ["001,10.00,20.00,30, MALE ", "3,1,1,99,Male"],
               ["2,11,20,30,Female", "4,5,5,20,Female"]]
@@ -111,6 +113,8 @@ def test_stream_purchases_match_batch(spark):
     src = base + "/src"
     schema = "TransID BIGINT, CustID BIGINT, TransTotal DECIMAL(6,2), TransNumItems INT, TransDesc STRING"
     desc = "abcdefghijklmnopqrstuvwxyz"
+    # Made up for the test: purchases with an unknown and a null customer, a repeated
+    # row and a TransID sent again with another total.
     chunks = [[(1, 7, "10.00", 1, desc), (2, 8, "11.00", 2, desc), (3, 999, "12.00", 3, desc)],
               [(1, 7, "10.00", 1, desc), (2, 8, "99.00", 2, desc), (4, None, "5.00", 1, desc)]]
     for c in chunks:
