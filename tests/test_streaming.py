@@ -3,6 +3,7 @@
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tablesynth.operators.validation import clean_people, clean_purchases
@@ -159,3 +160,18 @@ def test_replayed_batch_with_rollups_is_not_counted_twice(spark):
     table.apply(delta, 1, lambda h, touched: _summed(h))
     table.apply(delta, 2, lambda h, touched: _summed(h))
     assert {r.id: r.n for r in table.read().collect()} == {1: 6, 2: 3}
+
+
+def test_history_of_untouched_buckets_is_an_error_and_listing_finds_folders(spark):
+    from tablesynth.streaming.merge import matching_paths
+
+    table = BucketedTable(spark, new_output_folder(spark, "untouched_test"), key="id", buckets=8,
+                          compact=_summed, rollup_every=2)
+    delta = spark.createDataFrame([(1, 1)], "id BIGINT, n BIGINT")
+    touched = table.apply(delta, 0, lambda h, t: _summed(h))
+    assert len(touched) == 1
+    assert len(matching_paths(spark, f"{table.deltas_path}/bucket=*/batch=0")) == 1
+    assert matching_paths(spark, f"{table.deltas_path}/bucket=*/batch=7") == []
+    untouched = [b for b in range(8) if b not in touched]
+    with pytest.raises(ValueError):
+        table.history(untouched, 0)
