@@ -1,0 +1,14 @@
+"""Tables that a job writes to the session's shared folder and reads again."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tablesynth.sources.storage import new_output_folder
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """The same rows, read from a new Parquet folder: later steps start from it, also after losing an executor."""
+    path = new_output_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
