@@ -11,13 +11,16 @@ prefix is extended until linked sets must share an entry:
     spoils one combination. So twice the rare elements plus the combinations in the prefix
     must come to more than 0.4n.
 
-Sets with an entry in common are compared in full. In an entry of many sets, each is first
-compared with a few; sets that this joins into one component need no more comparisons.
-What an entry still leaves apart is compared afterwards, unless sizes rule a link out.
+Sets with an entry in common are compared in full, but not all at once. Each is first compared
+with the entry's first, the one of fewest rare elements: often the text that others were
+copied from. Sets that this joins into one component need no more comparisons. What an
+entry still leaves apart is compared afterwards, unless sizes rule a link out.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -28,13 +31,13 @@ from tablesynth.llm.tables import written
 from tablesynth.llm.texts import SPACED, find_words, lists, map_texts, mix, send_package, windows
 
 SHINGLE_WORDS = 5
+#: 64-bit numbers in a set's parity bitmap.
+PARITY_LONGS = 8
 #: Elements in at least this many texts are frequent.
 FREQUENT = 64
 #: A bound on the list of frequent elements that goes to every task, at four bytes each: in
 #: larger collections, elements must be in more texts to be frequent.
 MOST_FREQUENT = 2_000_000
-#: Sets before it in an entry with which each set is compared at first, besides the entry's first.
-NEIGHBOURS = 4
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -48,6 +51,16 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return flat, at, np.where(np.diff(at) > 0, np.maximum(keys, 1), 0)
 
 
+def parity_bits(flat: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """For each set, whether an odd number of its elements falls on each bit.
+
+    Two sets' bitmaps differ in no more bits than the sets have elements of their own.
+    """
+    bits, n = 64 * PARITY_LONGS, len(at) - 1
+    place = np.repeat(np.arange(n), np.diff(at)) * bits + (mix(flat) % np.uint64(bits)).astype(np.int64)
+    return np.packbits(np.bincount(place, minlength=n * bits).astype(np.uint8) & 1).view(np.int64)
+
+
 def short(shingles: np.ndarray) -> np.ndarray:
     """32 bits of each hash, by which frequencies are counted; a collision only makes an element more frequent."""
     return (shingles >> np.uint64(32)).astype(np.uint32)
@@ -108,20 +121,25 @@ def rare_of(order: Column) -> Column:
     return F.shiftright(order, 32)
 
 
-def neighbours(entries: DataFrame) -> DataFrame:
-    """Entries of two sets or more: each set with its rank in the entry, and the sets before it to compare it with."""
+def shared_entries(entries: DataFrame) -> DataFrame:
+    """Entries of two sets or more: each set with its rank in the entry, and the entry's first set."""
     by = Window.partitionBy("entry").orderBy("order", "node")
     first = entries.select("*", F.lag("node").over(by).alias("last"), F.lead("node").over(by).alias("next"))
     # Equal sets from different places stand together; one of them stays.
     once = first.where("(last is not null or next is not null) and (last is null or last <> node)").drop("last", "next")
-    near = [F.struct(F.lag("node", k).over(by).alias("node"), F.lag("order", k).over(by).alias("order")) for k in range(1, NEIGHBOURS + 1)]
-    head = F.struct(F.first("node").over(by).alias("node"), F.first("order").over(by).alias("order"))
-    return once.select("*", F.row_number().over(by).alias("rank"), F.array(head, *near).alias("before"))
+    head = F.first(F.struct("node", "order")).over(by)
+    return once.select("*", F.row_number().over(by).alias("rank"), head.alias("head"))
+
 
+def could_link(entry: Column, a: Column, b: Column) -> Column:
+    """Whether sets of these orders that meet in an entry can reach the similarity by their sizes.
 
-def could_link(a: Column, b: Column) -> Column:
-    """Whether sets of these orders can reach the similarity by their sizes alone."""
-    return (5 * size_of(a) >= 4 * size_of(b)) & (5 * size_of(b) >= 4 * size_of(a))
+    A set that has combinations among its entries has all its rare elements there too. So
+    a pair that meets in combinations only shares no more than its frequent elements; if it
+    shares a rare one too, that one's entry has the pair as well.
+    """
+    most = F.when(entry.bitwiseAND(1) == 0, F.least(size_of(a), size_of(b))).otherwise(F.least(size_of(a) - rare_of(a), size_of(b) - rare_of(b)))
+    return 5 * most >= 4 * (size_of(a) + size_of(b) - most)
 
 
 def set_pairs(a: Column, b: Column) -> list[Column]:
@@ -129,9 +147,17 @@ def set_pairs(a: Column, b: Column) -> list[Column]:
 
 
 def compare(pairs: DataFrame, members: DataFrame, docs: DataFrame, text: str, doc_id: str) -> DataFrame:
-    """The pairs a, b of set keys whose sets are similar enough, by their whole texts."""
+    """The pairs a, b of set keys whose sets are similar enough, by their whole texts.
+
+    Linked sets have at most a ninth of their sizes' sum as elements of their own; pairs
+    whose bitmaps differ in more bits go first.
+    """
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    one = members.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("_id"))
+    sketches = members.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
+    sides = [sketches.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab"]
+    apart = reduce(lambda x, y: x + y, (F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(PARITY_LONGS)))
+    pairs = written(pairs.join(sides[0], "a").join(sides[1], "b").where(9 * apart <= F.col("n_a") + F.col("n_b")).select("a", "b"), "near")
+    one = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(sketches, "node").select("node", "_id")
     texts = docs.select(F.col(doc_id).alias("_id"), text).join(one, "_id")
 
     def cut(rows, data, offsets):
@@ -157,20 +183,13 @@ def compare(pairs: DataFrame, members: DataFrame, docs: DataFrame, text: str, do
 
 
 def remaining_pairs(entries: DataFrame, roots: DataFrame, compared: DataFrame) -> DataFrame:
-    """Pairs in large entries that are in different components, not compared yet, and could link.
-
-    A set that has combinations among its entries has all its rare elements there too. So
-    where a pair meets in a combination only, at most its frequent elements are shared.
-    """
-    large = entries.where(F.col("rank") == NEIGHBOURS + 3).select("entry")
+    """Pairs in an entry that are in different components, not compared yet, and could link."""
+    large = entries.where(F.col("rank") == 3).select("entry")
     rows = entries.join(large, "entry").join(roots, "node", "left").select("entry", "node", "order", F.coalesce("root", "node").alias("root"))
     main = rows.groupBy("entry", "root").agg(F.count("*").alias("n")).groupBy("entry").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1")
     apart = written(rows.join(main.drop("roots"), "entry"), "apart")
     x, y = apart.where("root <> main").alias("x"), apart.alias("y")
-    a, b = F.col("x.order"), F.col("y.order")
-    most = F.least(size_of(a) - rare_of(a), size_of(b) - rare_of(b))
-    single = F.col("x.entry").bitwiseAND(1) == 0
-    fits = could_link(a, b) & (single | (5 * most >= 4 * (size_of(a) + size_of(b) - most)))
+    fits = could_link(F.col("x.entry"), F.col("x.order"), F.col("y.order"))
     pairs = x.join(y, (F.col("x.entry") == F.col("y.entry")) & (F.col("x.root") != F.col("y.root")) & fits)
     return pairs.select(*set_pairs(F.col("x.node"), F.col("y.node"))).distinct().join(compared, ["a", "b"], "left_anti")
 
@@ -186,17 +205,18 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     """
 
     def measure(rows, data, offsets):
-        _, at, keys = shingle_sets(data, offsets)
-        return {"doc_id": rows.column(0), "node": keys, "n_shingles": np.diff(at)}
+        flat, at, keys = shingle_sets(data, offsets)
+        bits = lists(parity_bits(flat, at), PARITY_LONGS * np.arange(len(at)))
+        return {"doc_id": rows.column(0), "node": keys, "n_shingles": np.diff(at), "bits": bits}
 
-    members = written(map_texts(docs, text, {"doc_id": doc_id}, measure, f"doc_id {dict(docs.dtypes)[doc_id]}, node long, n_shingles long"), "members")
+    members = written(map_texts(docs, text, {"doc_id": doc_id}, measure, f"doc_id {dict(docs.dtypes)[doc_id]}, node long, n_shingles long, bits array<long>"), "members")
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     frequent = frequent_elements(docs, text, max(FREQUENT, -(-total // MOST_FREQUENT)))
-    entries = written(neighbours(index_entries(docs, text, frequent)), "entries")
-    near = entries.select("node", "order", F.explode(F.array_distinct("before")).alias("other"))
-    pairs = written(near.where((F.col("other.node") != F.col("node")) & could_link(F.col("order"), F.col("other.order"))).select(*set_pairs(F.col("node"), F.col("other.node"))).distinct(), "pairs")
+    entries = written(shared_entries(index_entries(docs, text, frequent)), "entries")
+    near = entries.where((F.col("head.node") != F.col("node")) & could_link(F.col("entry"), F.col("order"), F.col("head.order")))
+    pairs = written(near.select(*set_pairs(F.col("node"), F.col("head.node"))).distinct(), "pairs")
     links = compare(pairs, members, docs, text, doc_id)
-    rest = written(remaining_pairs(entries.drop("before"), connected_components(links), pairs), "pairs")
+    rest = written(remaining_pairs(entries.drop("head"), connected_components(links), pairs), "pairs")
     if not rest.isEmpty():
         links = links.union(compare(rest, members, docs, text, doc_id))
     roots = connected_components(links)
