@@ -31,8 +31,8 @@ from tablesynth.llm.tables import written
 from tablesynth.llm.texts import SPACED, find_words, lists, map_texts, mix, send_package, windows
 
 SHINGLE_WORDS = 5
-#: 64-bit numbers in a set's parity bitmap.
-PARITY_LONGS = 8
+#: 64-bit numbers in a set's parity bitmap: enough to tell sets of a few thousand elements apart.
+PARITY_LONGS = 32
 #: Elements in at least this many texts are frequent.
 FREQUENT = 64
 #: A bound on the list of frequent elements that goes to every task, at four bytes each: in
@@ -66,6 +66,15 @@ def short(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(32)).astype(np.uint32)
 
 
+def packed(ordered: np.ndarray) -> bytes:
+    """Rising 32-bit numbers as gaps, all low halves before all high ones, which are mostly zero and compress well."""
+    return np.diff(ordered, prepend=np.uint32(0)).astype("<u4").view("<u2").reshape(-1, 2).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(data, "<u2").reshape(2, -1).T).view("<u4").ravel(), dtype=np.uint32)
+
+
 def frequent_elements(docs: DataFrame, text: str, least: int) -> np.ndarray:
     """The short hashes of elements that are in `least` texts or more, from counts over all of them."""
     shards = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -73,10 +82,10 @@ def frequent_elements(docs: DataFrame, text: str, least: int) -> np.ndarray:
     def deal(rows, data, offsets):
         ordered = np.sort(short(shingle_sets(data, offsets)[0]))
         at = np.searchsorted(ordered, np.arange(shards + 1) * (2.0**32 / shards))
-        return {"shard": np.arange(shards), "elements": [ordered[a:b].tobytes() for a, b in zip(at[:-1], at[1:])]}
+        return {"shard": np.arange(shards), "elements": [packed(ordered[a:b]) for a, b in zip(at[:-1], at[1:])]}
 
     def count(table: pa.Table) -> pa.Table:
-        found = np.concatenate([np.frombuffer(x, np.uint32) for x in table.column("elements").to_pylist()])
+        found = np.concatenate([unpacked(x) for x in table.column("elements").to_pylist()])
         elements, counts = np.unique(found, return_counts=True)
         return pa.table({"elements": [elements[counts >= least].tobytes()]})
 
