@@ -20,9 +20,9 @@ WHITESPACE = (
 )
 
 # A base-10 integer: optional sign, ASCII digits, leading zeros allowed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A two-decimal position: optional sign, 1 to 5 integer digits, up to 2 decimals.
-POSITION_PATTERN = r"^[+-]?[0-9]{1,5}(\.[0-9]{1,2})?$"
+POSITION_PATTERN = r"^[+-]?[0-9]{1,5}(\.[0-9]{1,2})?\z"
 
 
 def strip_ws(c: Column | str) -> Column:

@@ -24,7 +24,7 @@ from tablesynth.operators.records import (
 )
 from tablesynth.functions.text import strip_ws
 
-LETTERS_ONLY = "^[a-zA-Z]*$"
+LETTERS_ONLY = r"^[a-zA-Z]*\z"
 CONFLICT = "conflicting records for key"
 
 

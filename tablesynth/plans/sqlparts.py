@@ -12,8 +12,8 @@ from tablesynth.functions.text import INTEGER_PATTERN, POSITION_PATTERN, WHITESP
 from tablesynth.operators.columns import ASCII_LETTERS, LETTERS_PER_DRAW, decimal_precision
 
 WS = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
-INT_RE = INTEGER_PATTERN.strip("^$")
-POS_RE = POSITION_PATTERN.strip("^$")
+INT_RE = INTEGER_PATTERN.removeprefix("^").removesuffix(r"\z")
+POS_RE = POSITION_PATTERN.removeprefix("^").removesuffix(r"\z")
 
 
 def stripped(col: str) -> str:

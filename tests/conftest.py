@@ -1,18 +1,12 @@
-import os
 import sys
 import tempfile
-from collections import Counter
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ("people_lines", "infected_lines", "customers", "purchases")
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -27,32 +21,3 @@ def spark():
     if not sc.getConf().get("spark.checkpoint.dir", None) and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablesynth-test-"))
     yield session
-
-
-def tables_dir(name: str) -> str:
-    return os.path.join(DATA_DIR, name)
-
-
-def duck(tables: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables}/{t}.parquet')")
-    return con
-
-
-def rows_of_spark(df):
-    return Counter(tuple(r) for r in df.collect())
-
-
-def rows_of_sql(con, sql):
-    return Counter(tuple(r) for r in con.sql(sql).fetchall())
-
-
-def assert_same(df, con, sql):
-    rel = con.sql(sql)
-    assert [c.lower() for c in df.columns] == [c.lower() for c in rel.columns]
-    got, want = rows_of_spark(df), rows_of_sql(con, sql)
-    missing, extra = want - got, got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} extra, e.g. {list(extra)[:3]}")

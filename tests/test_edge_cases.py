@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tablesynth.functions.text import parse_int64
 from tablesynth.operators.columns import id_range, with_letters, with_uniform_decimal, with_uniform_int
 from tablesynth.operators.foreign_keys import NoParentsError, assign_foreign_key, reassign_orphans
 from tablesynth.operators.membership import count_distinct_keys, flag_membership
@@ -276,3 +277,8 @@ def test_computed_once_keeps_then_releases(spark):
         assert kept.where("twice % 4 = 0").count() == 50
         assert kept.count() == 100
     assert df.storageLevel == StorageLevel(False, False, False, False, 1)
+
+
+def test_a_line_break_after_a_number_is_no_part_of_it(spark):
+    rows = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "t string")
+    assert [r[0] for r in rows.select(parse_int64(F.col("t"))).collect()] == [12, None, None]

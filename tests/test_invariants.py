@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_checks import tables_dir
 from tablesynth.operators.foreign_keys import assign_foreign_key
 from tablesynth.operators.membership import without_members
 from tablesynth.operators.records import classify_lines

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_checks import tables_dir
 from tablesynth.plans import parity
 from tablesynth.sources.storage import new_output_folder
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same, duck, tables_dir
+from table_checks import assert_same, duck, tables_dir
 from tablesynth.plans import lines, population, retail
 
 CASES = [

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import tables_dir
+from table_checks import tables_dir
 from tablesynth.operators.columns import id_range
 from tablesynth.operators.sketches import approx_distinct, combine_sketches, distinct_sketch
 from tablesynth.plans import lines, population, retail
