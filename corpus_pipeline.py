@@ -40,8 +40,9 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Put a mask in place of every secret in the texts."""
-    return mask_secrets(docs)
+    """Put a mask in place of every secret in the texts, and count the characters anew."""
+    n_chars = F.coalesce(F.char_length("text"), "n_chars").cast(docs.schema["n_chars"].dataType)
+    return mask_secrets(docs).withColumn("n_chars", n_chars)
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
