@@ -3,7 +3,7 @@
 import pytest
 
 from table_checks import assert_same, duck, tables_dir
-from tablesynth.plans import lines, population, retail
+from tablesynth.plans import lines, population, profiles, retail
 
 CASES = [
     (retail.uniform_int_column, retail.DRAW_INT_SQL),
@@ -45,6 +45,11 @@ CASES = [
     (retail.customers_purchase_flag, retail.CUSTOMERS_HAS_PURCHASE_SQL),
     (retail.purchases_reassign_orphans, retail.PURCHASES_REPAIRED_SQL),
     (retail.write_purchases_csv, retail.PURCHASES_CSV_RECORDS_SQL),
+    (profiles.people_grid_density, profiles.GRID_DENSITY_SQL),
+    (profiles.infected_contacts, profiles.CONTACTS_SQL),
+    (profiles.infected_reports_by_day, profiles.REPORTS_BY_DAY_SQL),
+    (profiles.purchases_per_country, profiles.PURCHASES_PER_COUNTRY_SQL),
+    (profiles.customer_spend_profile, profiles.SPEND_PROFILE_SQL),
 ]
 
 
