@@ -94,42 +94,50 @@ def with_choice(df: DataFrame, name: str, values: Sequence[str], key: KeySpec,
     return df.withColumn(name, F.element_at(arr, (F.lit(1) + F.pmod(h, F.lit(len(values)))).cast("int")))
 
 
+# Letters taken at most from one 52-bit draw as base-52 digits. Six digits span 52^6 < 2^35,
+# so each digit is uniform to within 52^6 / 2^52 (about 4e-6).
+LETTERS_PER_DRAW = 6
+
+
+def letters_per_draw(alphabet: str) -> int:
+    """Letters that one draw gives: fewer from an alphabet so large that six would not be uniform."""
+    return max(n for n in range(1, LETTERS_PER_DRAW + 1) if n == 1 or len(alphabet) ** n < 2**40)
+
+
 def random_letters(seed: int, tag: str, key: list[str | Column], length: Column,
                    alphabet: str = ASCII_LETTERS, method: str = "md5") -> Column:
     """``length`` letters, each drawn independently and uniformly from ``alphabet``.
 
-    Letter p (1-based) of a row is keyed on (row key, p). A length of 0 or less gives
-    the empty string. This form evaluates a lambda per row; ``with_letters`` uses the
-    faster unrolled form for bounded lengths.
+    A length of 0 or less gives the empty string. This form evaluates a lambda per block
+    of letters; ``with_letters`` writes the same letters out for bounded lengths.
     """
-    size = len(alphabet)
+    size, per_draw = len(alphabet), letters_per_draw(alphabet)
 
-    def letter(p: Column) -> Column:
-        h = keyed_hash(seed, tag, *key, p, method=method)
-        return F.substring(F.lit(alphabet), (F.lit(1) + F.pmod(h, F.lit(size))).cast("int"), F.lit(1))
+    def block(draw: Column) -> Column:
+        digits = [F.pmod(F.floor(draw / F.lit(size**k)), F.lit(size)) for k in range(per_draw)]
+        return F.concat(*[F.substring(F.lit(alphabet), (d + 1).cast("int"), F.lit(1)) for d in digits])
 
-    letters = F.array_join(F.transform(F.sequence(F.lit(1), length), letter), "")
+    numbers = F.sequence(F.lit(1), F.ceil(length / F.lit(per_draw)).cast("int"))
+    draws = F.transform(numbers, lambda j: keyed_hash(seed, tag, *key, j, method=method))
+    letters = F.array_join(F.transform(draws, block), "").substr(F.lit(1), length)
     return F.when(length >= 1, letters).otherwise(F.lit(""))
 
 
-# Letters taken from one 52-bit draw as base-52 digits. Six digits span 52^6 < 2^35,
-# so each digit is uniform to within 52^6 / 2^52 (about 4e-6).
-LETTERS_PER_DRAW = 6
 # Longest string built with unrolled expressions; longer bounds use the lambda form.
 MAX_UNROLLED_LETTERS = 64
 
 
 def _unrolled_letters(df: DataFrame, name: str, seed: int, tag: str, keys: list[str | Column],
                       length: Column, max_len: int, alphabet: str, method: str) -> DataFrame:
-    size = len(alphabet)
-    blocks = math.ceil(max_len / LETTERS_PER_DRAW)
+    size, per_draw = len(alphabet), letters_per_draw(alphabet)
+    blocks = math.ceil(max_len / per_draw)
     hcols = [f"__{name}_draw{j + 1}" for j in range(blocks)]
     out = df
     for j, hc in enumerate(hcols):
         out = out.withColumn(hc, keyed_hash(seed, tag, *keys, F.lit(j + 1), method=method))
     letters = []
     for i in range(max_len):
-        hc, k = hcols[i // LETTERS_PER_DRAW], i % LETTERS_PER_DRAW
+        hc, k = hcols[i // per_draw], i % per_draw
         letters.append(F.expr(f"substr('{alphabet}', cast(pmod({hc} div {size ** k}, {size}) + 1 as int), 1)"))
     full = F.concat(*letters) if letters else F.lit("")
     value = F.when(length >= 1, full.substr(F.lit(1), length)).otherwise(F.lit(""))
@@ -141,10 +149,10 @@ def with_letters(df: DataFrame, name: str, min_len: int, max_len: int, key: KeyS
                  alphabet: str = ASCII_LETTERS, method: str = "md5") -> DataFrame:
     """Adds a string of letters whose length is uniform on min_len..max_len.
 
-    The length is drawn with tag ``<tag>.len``; equal bounds fix it. For bounds up to
-    ``MAX_UNROLLED_LETTERS`` each 52-bit draw (keyed on the row key and a block
-    number 1, 2, ...) gives six letters as base-52 digits, least significant first,
-    and the expression stays inside whole-stage code generation.
+    The length is drawn with tag ``<tag>.len``; equal bounds fix it. Each 52-bit
+    draw (keyed on the row key and a block number 1, 2, ...) gives six letters as base-52
+    digits, least significant first. For bounds up to ``MAX_UNROLLED_LETTERS`` the
+    expression stays inside whole-stage code generation; the letters are the same beyond.
     """
     if max_len < min_len or min_len < 0:
         raise ValueError(f"bad length range {min_len}..{max_len}")
@@ -153,6 +161,6 @@ def with_letters(df: DataFrame, name: str, min_len: int, max_len: int, key: KeyS
     keys = _keys(key)
     length = (F.lit(min_len) + F.pmod(keyed_hash(seed, t + ".len", *keys, method=method),
                                       F.lit(max_len - min_len + 1))).cast("int")
-    if max_len <= MAX_UNROLLED_LETTERS and len(alphabet) ** LETTERS_PER_DRAW < 2**40:
+    if max_len <= MAX_UNROLLED_LETTERS:
         return _unrolled_letters(df, name, seed, t, keys, length, max_len, alphabet, method)
     return df.withColumn(name, random_letters(seed, t, keys, length, alphabet, method))

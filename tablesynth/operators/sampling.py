@@ -8,8 +8,8 @@ from (file name and row index), which is also independent of how the scan is spl
 Uniform draws with replacement need a dense index 0..N-1 over the rows. A global
 ``row_number()`` would send every row through one task, so the index is built from
 the *distinct* rows and their multiplicities instead: a partial aggregate collapses
-repeated rows on the map side, the distinct rows are spread over hash buckets and
-numbered per bucket, and each bucket is offset by the running total of the buckets
+repeated rows on the map side, the distinct rows are ordered by a hash of their content,
+cut into ranges of that hash and numbered per range, and each range, or bucket, is offset by the running total of the buckets
 before it (only the bucket totals, one row per bucket, reach the driver). A group of
 identical rows occupies one contiguous range of the index. Groups of fewer than
 ``HEAVY_ROWS`` rows are expanded to one index entry per row; larger groups are found
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tablesynth.functions.draws import keyed_hash, keyed_uniform, length_prefixed, new_seed
+from tablesynth.functions.draws import TWO_POW_52, keyed_hash, keyed_uniform, length_prefixed, new_seed
 from tablesynth.operators.columns import id_range
 from tablesynth.sources.storage import shared_folder
 
@@ -40,12 +40,13 @@ ROW_COL = "__row"
 
 
 def with_file_position(df: DataFrame) -> DataFrame:
-    """Adds the row's file name and its 0-based row index within that file.
+    """Adds the row's file and its 0-based row index within that file.
 
-    ``df`` must be a direct Parquet scan (the position comes from the scan's hidden
+    The file is its name after the folders of its partition, if any (``day=1/part-0``), as
+    names may repeat from one partition to the next. ``df`` must be a direct Parquet scan (the position comes from the scan's hidden
     ``_metadata`` column). The pair is a stable unique key for a table without one.
     """
-    return df.select("*", F.col("_metadata.file_name").alias(FILE_COL),
+    return df.select("*", F.regexp_extract("_metadata.file_path", r"((?:[^/=]+=[^/]*/)*[^/]+)\z", 1).alias(FILE_COL),
                      F.col("_metadata.row_index").alias(ROW_COL))
 
 
@@ -88,9 +89,9 @@ def build_row_index(df: DataFrame, columns: list[str], seed: int, tag: str = "bu
     """Number the rows of ``df`` (projected to ``columns``) densely from 0.
 
     Identical rows are interchangeable, so only their count matters; distinct rows
-    are ordered by (bucket, columns). The result is the same for the same rows, seed
-    and bucket count, whatever the partitioning. The bucket count defaults to one per
-    ``ROWS_PER_BUCKET`` distinct rows; passing it explicitly pins the numbering.
+    are ordered by (hash, columns). Buckets are ranges of the hash, so the numbering is
+    the same for the same rows and seed, whatever the partitioning and the number of
+    buckets. There is one per ``ROWS_PER_BUCKET`` distinct rows unless ``buckets`` is given.
     """
     spark = df.sparkSession
     rows = df.select(*columns).groupBy(*columns).agg(F.count(F.lit(1)).alias("__m"))
@@ -102,8 +103,9 @@ def build_row_index(df: DataFrame, columns: list[str], seed: int, tag: str = "bu
                      F.count_if(F.col("__m") >= heavy_rows).alias("heavy")).first()
     distinct, total, heavy_n = int(stats["d"]), int(stats["n"]), int(stats["heavy"])
     nb = buckets or max(1, math.ceil(distinct / ROWS_PER_BUCKET))
-    content = F.col(columns[0]) if len(columns) == 1 else length_prefixed(*columns)
-    rows = rows.withColumn("__b", F.pmod(keyed_hash(seed, tag, content), F.lit(nb)))
+    width = math.ceil(TWO_POW_52 / nb)
+    rows = (rows.withColumn("__h", keyed_hash(seed, tag, length_prefixed(*columns)))
+            .withColumn("__b", F.floor(F.col("__h") / F.lit(width)).cast("int")))
     # Bucket totals: one row per bucket, a proven small table.
     totals = {int(r["__b"]): int(r["s"]) for r in
               rows.groupBy("__b").agg(F.sum("__m").alias("s")).collect()}
@@ -112,7 +114,7 @@ def build_row_index(df: DataFrame, columns: list[str], seed: int, tag: str = "bu
         offsets.append((b, run))
         run += totals.get(b, 0)
     off_df = spark.createDataFrame(offsets, "__b INT, __off BIGINT")
-    w = (Window.partitionBy("__b").orderBy(*[F.col(c).asc_nulls_first() for c in columns])
+    w = (Window.partitionBy("__b").orderBy("__h", *[F.col(c).asc_nulls_first() for c in columns])
          .rowsBetween(Window.unboundedPreceding, -1))
     ranked = (rows.withColumn("__local", F.coalesce(F.sum("__m").over(w), F.lit(0)))
               .join(F.broadcast(off_df), "__b")

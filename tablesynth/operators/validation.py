@@ -3,9 +3,9 @@
 Each ``clean_*`` function splits its input into a clean table, unique on its key,
 and a quarantine with a reason per rejected row. Identical valid rows are one record.
 A key with two or more *different* valid records is a conflict and all of them are
-quarantined. Conflicts are found by counting the distinct records per key: both the
-distinct and the count aggregate partially before their shuffles, so the copies of a
-hot key cost one small row per task, not its rows in one task.
+quarantined. A key has a conflict exactly when the least and the greatest of its records
+differ. Both are found by one aggregate that works partially before its shuffle, so the
+copies of a hot key cost one small row per task, not its rows in one task.
 """
 
 from __future__ import annotations
@@ -46,15 +46,12 @@ def _not_null(cols: list[str]) -> Column:
 def merge_records(valid: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """(records, conflicting keys) from valid rows: one record per key without conflict.
 
-    Identical rows collapse in a distinct (a hash aggregate, partial before the
-    shuffle); a key left with two or more records is a conflict. The records are
-    shuffled by key once, and that exchange serves both the count and the anti join.
+    The rows are shuffled by key once, as their least and greatest record per task.
     """
-    distinct = valid.select(*columns).distinct()
-    conflicts = (distinct.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-                 .where(F.col("__n") > 1).select(key))
-    records = distinct.join(conflicts, key, "left_anti").select(*columns)
-    return records, conflicts
+    record = F.struct(*columns)
+    ends = valid.groupBy(key).agg(F.min(record).alias("__least"), F.max(record).alias("__greatest"))
+    same = F.col("__least") == F.col("__greatest")
+    return ends.where(same).select("__least.*"), ends.where(~same).select(key)
 
 
 def split_with_conflicts(checked: DataFrame, key: str, columns: list[str],

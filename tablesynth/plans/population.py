@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesynth.functions.draws import keyed_hash, new_seed
@@ -65,9 +65,15 @@ def write_people(df: DataFrame, out: str) -> None:
     write_delimited(df, out, list(PEOPLE_COLUMNS), decimals=("x", "y"))
 
 
+def _well_formed() -> Column:
+    """False for a blank line, true for a well-formed one, and an error for any other."""
+    failure = F.raise_error(F.concat(F.lit("not a people line: "), F.col("value"))).cast("boolean")
+    return F.when(F.col("_blank"), False).when(F.col("_ok"), True).otherwise(failure)
+
+
 def read_people(spark: SparkSession, path: str) -> DataFrame:
-    """Typed people from a folder of people lines (malformed lines are left out)."""
-    return parse_people(read_lines(spark, path)).good
+    """Typed people from a folder of people lines; blank lines are skipped, a malformed one fails the read."""
+    return parse_people_fields(read_lines(spark, path)).where(_well_formed()).select(*PEOPLE_COLUMNS)
 
 
 def people_file_generate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,12 +126,12 @@ def population_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_flagged(spark: SparkSession, path: str) -> DataFrame:
-    """Typed flagged people: the five people columns, then ``infected``."""
+    """Typed flagged people: the five people columns, then ``infected``; read as ``read_people`` does."""
     lines = read_lines(spark, path)
     flag = F.substring_index("value", ",", -1)
     body = F.expr("left(value, greatest(0, length(value) - length(substring_index(value, ',', -1)) - 1))")
     split = lines.select(body.alias("value"), flag.alias("infected"))
-    typed = parse_people_fields(split, keep=("infected",)).where(F.col("_ok"))
+    typed = parse_people_fields(split, keep=("infected",)).where(_well_formed())
     return typed.select(*PEOPLE_COLUMNS, "infected")
 
 
@@ -148,6 +154,7 @@ def write_people_delimited(spark: SparkSession, tables_dir: str) -> DataFrame:
 def people_ingest_job(lines: DataFrame, out: str, quarantine_out: str) -> None:
     """Write the clean typed people table and its quarantine, replacing earlier loads."""
     refuse_input_target(out, lines)
+    refuse_input_target(quarantine_out, lines)
     with computed_once(check_people(lines.select("value"))) as checked:
         split = split_people(checked)
         split.good.write.mode("overwrite").parquet(out)
@@ -164,6 +171,7 @@ def people_lines_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def infected_ingest_job(lines: DataFrame, out: str, quarantine_out: str) -> None:
     """Write the report table (id, reported_at, copies) and the bad-line quarantine."""
     refuse_input_target(out, lines)
+    refuse_input_target(quarantine_out, lines)
     with computed_once(classify_lines(lines.select("value", "reported_at"))) as classified:
         split = split_reports(classified)
         split.good.write.mode("overwrite").parquet(out)

@@ -325,6 +325,7 @@ def retail_build(spark: SparkSession, tables_dir: str) -> DataFrame:
 def customers_ingest_job(export: DataFrame, out: str, quarantine_out: str) -> None:
     """Write the clean customers table and its quarantine, replacing earlier loads."""
     refuse_input_target(out, export)
+    refuse_input_target(quarantine_out, export)
     with computed_once(check_customers(export)) as checked:
         split = split_with_conflicts(checked, "ID", CUSTOMER_COLUMNS)
         split.good.write.mode("overwrite").parquet(out)
@@ -341,6 +342,7 @@ def customers_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purchases_ingest_job(export: DataFrame, known: DataFrame, out: str, quarantine_out: str) -> None:
     """Write the clean purchases table (known customers only) and its quarantine."""
     refuse_input_target(out, export, known)
+    refuse_input_target(quarantine_out, export, known)
     with computed_once(check_purchases(export, known)) as checked:
         split = split_with_conflicts(checked, "TransID", PURCHASE_COLUMNS)
         split.good.write.mode("overwrite").parquet(out)
@@ -357,8 +359,7 @@ def purchases_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the tables customers and purchases.
-# Uniform row draws number the parent rows in one bucket, which is how the index is
-# built while the parent has at most 2^20 distinct rows.
+# Uniform row draws number the parent rows by a hash of their content.
 
 _CUSTOMER_COLS = "ID, Name, Age, CountryCode, Salary"
 _PURCHASE_COLS = "TransID, CustID, TransTotal, TransNumItems, TransDesc"
@@ -371,7 +372,7 @@ def _sample(key: str) -> str:
 def _key_index(table: str, key: str) -> str:
     """CTEs kx (key, m, start) and kn (total) numbering the rows of ``table`` by key."""
     return (f"kc AS (SELECT {key} AS k, count(*) AS m FROM {table} GROUP BY {key}), "
-            f"kx AS (SELECT k, m, coalesce(sum(m) OVER (ORDER BY k NULLS FIRST ROWS BETWEEN "
+            f"kx AS (SELECT k, m, coalesce(sum(m) OVER (ORDER BY {sql.h(SEED, 'bucket', sql.content('k'))}, k NULLS FIRST ROWS BETWEEN "
             f"UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start FROM kc), "
             f"kn AS (SELECT sum(m) AS total FROM kc)")
 
@@ -416,7 +417,8 @@ PURCHASES_SAMPLE_SQL = f"SELECT * FROM purchases WHERE {sql.u(SEED, 'sample', 'T
 
 CUSTOMER_DRAWS_SQL = f"""
 WITH rc AS (SELECT {_CUSTOMER_COLS}, count(*) AS m FROM customers GROUP BY ALL),
-rx AS (SELECT *, coalesce(sum(m) OVER (ORDER BY ID NULLS FIRST, Name NULLS FIRST, Age NULLS FIRST,
+rx AS (SELECT *, coalesce(sum(m) OVER (ORDER BY {sql.h(SEED, 'bucket', sql.content(*_CUSTOMER_COLS.split(', ')))},
+         ID NULLS FIRST, Name NULLS FIRST, Age NULLS FIRST,
          CountryCode NULLS FIRST, Salary NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
          AS start FROM rc),
 d AS (SELECT draw_id, {sql.h(SEED, 'draw', 'draw_id')} % (SELECT sum(m) FROM rc) AS pos

@@ -45,6 +45,12 @@ def h(seed: int, tag: str, *keys: str) -> str:
             f"'{seed}', '{tag}', {parts})), 1, 13)) AS BIGINT) END)")
 
 
+def content(*columns: str) -> str:
+    """One text from several columns, as ``length_prefixed`` builds it."""
+    texts = [f"coalesce(CAST({c} AS VARCHAR), chr(0) || 'null')" for c in columns]
+    return "concat_ws('|', " + ", ".join(f"length({t}) || '#' || {t}" for t in texts) + ")"
+
+
 def u(seed: int, tag: str, *keys: str) -> str:
     return f"(CAST({h(seed, tag, *keys)} AS DOUBLE) / {TWO_POW_52})"
 

@@ -8,8 +8,7 @@ input mid-job.
 
 from __future__ import annotations
 
-import os
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,20 +27,21 @@ class TargetIsInputError(ValueError):
     """The output folder holds a file the job reads from."""
 
 
-def _norm(path: str) -> str:
-    u = urlparse(path)
-    if u.scheme in ("", "file"):
-        return "file://" + os.path.abspath(u.path if u.scheme else path).rstrip("/")
-    return path.rstrip("/")
+def _full_location(spark: SparkSession, path: str) -> tuple[str, str, str]:
+    """Scheme, host and plain path of a folder, which may be named without scheme or host."""
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    full = named.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(named).toUri()
+    return full.getScheme(), full.getAuthority() or "", full.getPath().rstrip("/")
 
 
 def refuse_input_target(target: str, *inputs: DataFrame) -> None:
     """Raise before writing when ``target`` is, or holds, a file any input reads."""
-    t = _norm(target)
+    scheme, host, folder = _full_location(inputs[0].sparkSession, target)
     for df in inputs:
-        for f in df.inputFiles():
-            n = _norm(f)
-            if n == t or n.startswith(t + "/"):
+        for f in df.inputFiles():  # full locations, with blanks and other signs escaped
+            file = urlsplit(f)
+            same_store = (file.scheme, file.netloc) == (scheme, host)
+            if same_store and f"{unquote(file.path)}/".startswith(f"{folder}/"):
                 raise TargetIsInputError(f"refusing to write {target}: it holds input file {f}")
 
 

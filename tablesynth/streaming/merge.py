@@ -187,6 +187,8 @@ class BucketedTable:
             if self.rolls_up(batch_id):
                 self._write_rollup(touched, batch_id)
             self.replace_buckets(merge(self.merged_history(touched, batch_id), touched), touched)
+        elif not self.exists():  # a stream without any good row still has a table, an empty one
+            self.replace_buckets(merge(delta.where(F.lit(False)), [0]), [0])
         return touched
 
     def read(self) -> DataFrame:

@@ -12,7 +12,9 @@ from tablesynth.operators.foreign_keys import NoParentsError, assign_foreign_key
 from tablesynth.operators.membership import count_distinct_keys, flag_membership
 from tablesynth.operators.records import key_lines, parse_people, render_records
 from tablesynth.operators.sampling import bernoulli_sample, draw_rows
-from tablesynth.plans.lines import flag_people
+from tablesynth.operators.validation import merge_records
+from tablesynth.plans.lines import flag_people, sample_lines
+from tablesynth.plans.population import read_people
 from tablesynth.sources.files import (
     TargetIsInputError,
     read_csv,
@@ -282,3 +284,52 @@ def test_computed_once_keeps_then_releases(spark):
 def test_a_line_break_after_a_number_is_no_part_of_it(spark):
     rows = spark.createDataFrame([("12",), ("12\r",), ("12\n",)], "t string")
     assert [r[0] for r in rows.select(parse_int64(F.col("t"))).collect()] == [12, None, None]
+
+
+def test_drawn_rows_do_not_depend_on_the_number_of_buckets(spark):
+    rows = spark.createDataFrame([(i % 70 or None, f"r{i % 90}") for i in range(400)], "a INT, b STRING")
+    one, two, many = (sorted(map(tuple, draw_rows(rows, 200, 3, buckets=n).collect()), key=str) for n in (1, 2, 64))
+    assert len(one) == 200 and one == two == many
+
+
+def test_letters_do_not_depend_on_the_length_bound(spark):
+    short, long = ([r.s for r in with_letters(id_range(spark, 50), "s", n, n, "id", 3).orderBy("id").collect()] for n in (64, 65))
+    assert [s[:64] for s in long] == short and {len(s) for s in long} == {65}
+
+
+@pytest.mark.parametrize("name", ["plain", "with space", "per%cent"])
+def test_target_named_without_scheme_is_refused_and_input_survives(spark, tmp_path, name):
+    folder = str(tmp_path / name)
+    write_lines(spark.createDataFrame([("a",), ("b",)], "value STRING"), folder)
+    kept = read_lines(spark, folder)
+    for target in (folder, f"{folder}/", str(tmp_path)):
+        with pytest.raises(TargetIsInputError):
+            write_lines(kept, target)
+    write_lines(kept, folder + " too")  # a longer name is another folder
+    assert sorted(r.value for r in read_lines(spark, folder).collect()) == ["a", "b"]
+
+
+def test_partition_folders_are_sampled_independently(spark, tmp_path):
+    path = str(tmp_path / "one")
+    spark.range(500).selectExpr("cast(id as string) value").coalesce(1).write.parquet(path)
+    part = glob.glob(path + "/part-*")[0]
+    for day in (1, 2):
+        os.makedirs(tmp_path / f"lines/day={day}")
+        os.link(part, tmp_path / f"lines/day={day}/part-0.parquet")
+    kept = sample_lines(spark.read.parquet(str(tmp_path / "lines")), 0.5, 7).select("day", "value").collect()
+    first, second = ({r.value for r in kept if r.day == day} for day in (1, 2))
+    assert first and second and first != second
+
+
+def test_malformed_people_line_fails_the_read(spark, tmp_path):
+    # The second line is malformed on purpose.
+    write_lines(spark.createDataFrame([("1,2.00,3.00,20,Male",), ("x,2.00",)], "value STRING").coalesce(1), str(tmp_path / "p"))
+    with pytest.raises(Exception, match="not a people line: x,2.00"):
+        read_people(spark, str(tmp_path / "p")).collect()
+
+
+def test_records_merge_in_one_shuffle(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (2, "b"), (3, "c")], "k INT, v STRING")
+    records, conflicts = merge_records(rows, "k", ["k", "v"])
+    assert records._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(map(tuple, records.collect())) == [(1, "a"), (3, "c")] and [r.k for r in conflicts.collect()] == [2]

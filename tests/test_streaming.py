@@ -175,3 +175,11 @@ def test_history_of_untouched_buckets_is_an_error_and_listing_finds_folders(spar
     untouched = [b for b in range(8) if b not in touched]
     with pytest.raises(ValueError):
         table.history(untouched, 0)
+
+
+def test_stream_of_bad_lines_gives_an_empty_registry(spark):
+    base = new_output_folder(spark, "bad_lines_test")
+    # Made up for the test: no line has an id.
+    spark.sql("SELECT 'unknown' AS value, TIMESTAMP_NTZ '2026-03-01 00:00:00' AS reported_at").write.parquet(base + "/in")
+    got = stream_registry(spark, line_stream(spark, base + "/in", REPORT_LINES_DDL), base + "/out", base + "/cp", buckets=4)
+    assert got.count() == 0 and "id" in got.columns
