@@ -235,14 +235,14 @@ def write_purchases_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv_records(spark, out, PURCHASES_HEADER)
 
 
-def read_customers(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Typed customers from CSV files with a header (see ``read_csv`` for ``multi_line``)."""
-    return read_csv(spark, path, CUSTOMERS_DDL, multi_line)
+def read_customers(spark: SparkSession, path: str, multi_line: bool = False, line_end: str | None = None) -> DataFrame:
+    """Typed customers from CSV files with a header (see ``read_csv`` for the options)."""
+    return read_csv(spark, path, CUSTOMERS_DDL, multi_line, line_end)
 
 
-def read_purchases(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """Typed purchases from CSV files with a header (see ``read_csv`` for ``multi_line``)."""
-    return read_csv(spark, path, PURCHASES_DDL, multi_line)
+def read_purchases(spark: SparkSession, path: str, multi_line: bool = False, line_end: str | None = None) -> DataFrame:
+    """Typed purchases from CSV files with a header (see ``read_csv`` for the options)."""
+    return read_csv(spark, path, PURCHASES_DDL, multi_line, line_end)
 
 
 # ---------------------------------------------------------------------------------

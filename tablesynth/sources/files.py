@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablesynth.functions.text import shortest_decimal
+from tablesynth.functions.text import csv_field, shortest_decimal
 from tablesynth.operators.records import render_records
 
 LINE_SCHEMA = "value STRING"
@@ -60,16 +60,17 @@ def read_table(spark: SparkSession, path: str, schema: str | StructType | None =
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: str | StructType,
-             multi_line: bool = False) -> DataFrame:
+             multi_line: bool = False, line_end: str | None = None) -> DataFrame:
     """CSV with a header line per file (dropped unchecked) and RFC 4180 quoting.
 
     Records are single lines by default, so large files split into many tasks; quoted
     commas and doubled quotes need nothing more. Turn ``multi_line`` on for exports
-    whose quoted fields hold line breaks: each file is then read whole by one task.
+    whose quoted fields hold line breaks: each file is then read whole by one task. Name
+    the ``line_end`` of its records too, else a CRLF inside a field is read as LF.
     White space is kept; an empty unquoted field is null. A record that does not fit
     the schema fails the read.
     """
-    return spark.read.csv(path, schema=schema, header=True, quote='"', escape='"',
+    return spark.read.csv(path, schema=schema, header=True, lineSep=line_end, quote='"', escape='"',
                           multiLine=multi_line, mode="FAILFAST", ignoreLeadingWhiteSpace=False,
                           ignoreTrailingWhiteSpace=False, enforceSchema=True)
 
@@ -105,15 +106,29 @@ def write_csv(df: DataFrame, path: str, shortest: tuple[str, ...] = ()) -> None:
     Nulls and empty strings are empty fields; white space is kept unquoted. Decimal
     columns named in ``shortest`` drop trailing fractional zeros but keep one decimal.
     An empty table gives a file with the header alone. The folder is replaced.
+
+    Records are written as text, since the CSV sink turns a line break inside a field into
+    the one between records. A task's first row brings the header of its file.
     """
     refuse_input_target(path, df)
-    (csv_ready(df, shortest).write.mode("overwrite")
-     .csv(path, header=True, lineSep="\r\n", quote='"', escape='"', escapeQuotes=True,
-          quoteAll=False, emptyValue="", nullValue="", ignoreLeadingWhiteSpace=False,
-          ignoreTrailingWhiteSpace=False))
+    header = csv_record([F.lit(c) for c in df.columns])
+    record = csv_record([F.col(f"`{c}`") for c in df.columns])
+    first = F.monotonically_increasing_id() % (1 << 33) == 0
+    lines = csv_ready(df, shortest).select(F.when(first, F.concat(header, F.lit("\r\n"), record)).otherwise(record).alias("value"))
+    sink = {"lineSep": "\r\n", "maxRecordsPerFile": "0"}
+    lines.write.mode("overwrite").options(**sink).text(path)
+    if read_lines(df.sparkSession, path).isEmpty():
+        df.sparkSession.range(1).select(header.alias("value")).write.mode("overwrite").options(**sink).text(path)
+
+
+def csv_record(fields: list[Column]) -> Column:
+    """Fields as one CSV record; a lone empty field is quoted, as a blank line is no record."""
+    record = F.concat_ws(",", *map(csv_field, fields))
+    return F.when(record == "", F.lit('""')).otherwise(record) if len(fields) == 1 else record
 
 
 def read_csv_records(spark: SparkSession, path: str, header: str) -> DataFrame:
-    """The data records of CSV files written by ``write_csv``, as text without CRLF."""
-    return (spark.read.schema(LINE_SCHEMA).option("lineSep", "\r\n").text(path)
-            .where(F.col("value") != F.lit(header)))
+    """The data records of CSV files written by ``write_csv``, one row each, as text without the final CRLF."""
+    names = header.split(",")
+    rows = read_csv(spark, path, ", ".join(f"`{c}` STRING" for c in names), multi_line=True, line_end="\r\n")
+    return rows.select(csv_record([F.col(f"`{c}`") for c in names]).alias("value"))

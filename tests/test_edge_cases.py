@@ -18,6 +18,7 @@ from tablesynth.plans.population import read_people
 from tablesynth.sources.files import (
     TargetIsInputError,
     read_csv,
+    read_csv_records,
     read_lines,
     write_csv,
     write_delimited,
@@ -333,3 +334,14 @@ def test_records_merge_in_one_shuffle(spark):
     records, conflicts = merge_records(rows, "k", ["k", "v"])
     assert records._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
     assert sorted(map(tuple, records.collect())) == [(1, "a"), (3, "c")] and [r.k for r in conflicts.collect()] == [2]
+
+
+def test_csv_fields_keep_their_line_breaks(spark, tmp_path):
+    texts = ["a\nb", "c\r\nd", "e\rf", 'g"\n,h', " i ", "plain"]
+    path = str(tmp_path / "breaks")
+    write_csv(spark.createDataFrame(list(enumerate(texts)), "n INT, t STRING").repartition(3), path)
+    written = b"".join(open(f, "rb").read() for f in glob.glob(path + "/part-*"))
+    assert b'0,"a\nb"\r\n' in written and b'1,"c\r\nd"\r\n' in written and b'2,"e\rf"\r\n' in written
+    assert all(open(f, "rb").read().startswith(b"n,t\r\n") for f in glob.glob(path + "/part-*"))
+    assert [r.t for r in read_csv(spark, path, "n INT, t STRING", multi_line=True, line_end="\r\n").orderBy("n").collect()] == texts
+    assert read_csv_records(spark, path, "n,t").count() == len(texts)
