@@ -41,8 +41,11 @@ def _quarantine(df: DataFrame, root: str, batch_id: int) -> None:
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Every quarantined row of a streaming job, with the batch it arrived in."""
-    return spark.read.parquet(f"{root}/_quarantine")
+    """Every quarantined row of a streaming job, with the batch it arrived in.
+
+    Lines of a table that the job read before its first batch have batch -1.
+    """
+    return spark.read.option("mergeSchema", True).parquet(f"{root}/_quarantine")
 
 
 # ---------------------------------------------------------------------------------
@@ -140,7 +143,7 @@ def stream_flag(spark: SparkSession, people: DataFrame, reports: DataFrame, root
         p = key_lines(people.select("value"), source="people_lines")
         (p.good.withColumn(BUCKET, bucket_of(F.col("key"), buckets))
          .write.mode("overwrite").partitionBy(BUCKET).parquet(people_path))
-        p.quarantine.write.mode("overwrite").parquet(f"{root}/_quarantine/people")
+        _quarantine(p.quarantine, root, -1)
         start = spark.read.parquet(people_path).select(
             "key", F.concat(F.col("line"), F.lit(",no")).alias("value"))
         table.replace_buckets(start, list(range(buckets)))

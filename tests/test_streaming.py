@@ -12,6 +12,7 @@ from tablesynth.sources.storage import new_output_folder
 from tablesynth.streaming.jobs import (
     PEOPLE_LINES_DDL,
     REPORT_LINES_DDL,
+    read_quarantine,
     stream_clean_people,
     stream_clean_purchases,
     stream_distinct_count,
@@ -56,6 +57,7 @@ def test_stream_flag_and_count_across_restarts(spark):
                       rollup_every=2)
     everything = reports(spark, [x for b in BATCHES for x in b])
     assert rows(got) == rows(flag_people(people, everything).flagged)
+    assert rows(read_quarantine(spark, root).select("value", F.col("batch") < 0)) == {("bad", True): 1, ("junk", False): 1}
 
     croot, ccp = base + "/count", base + "/count_cp"
     first = stream_distinct_count(spark, line_stream(spark, src, REPORT_LINES_DDL), croot, ccp)
