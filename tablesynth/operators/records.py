@@ -11,9 +11,10 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
+from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, IntegralType, StringType, StructType
 
 from tablesynth.functions.text import (
+    INTEGER_PATTERN,
     POSITION_PATTERN,
     first_field,
     fixed2,
@@ -142,6 +143,41 @@ def parse_people(lines: DataFrame, value: str = "value", source: str = "people_l
     return Split(good, bad)
 
 
+def parse_field(field: Column, kind: DataType) -> Column:
+    """A field's text as a value of the type, or null when it does not fit.
+
+    Numbers have an optional sign and ASCII digits, decimals no more places than their scale.
+    """
+    if isinstance(kind, StringType):
+        return field
+    value = field.try_cast(kind)
+    if isinstance(kind, IntegralType):
+        return F.when(field.rlike(INTEGER_PATTERN), value)
+    if isinstance(kind, DecimalType):
+        places = rf"(\.[0-9]{{1,{kind.scale}}})?" if kind.scale else ""
+        return F.when(field.rlike(rf"^[+-]?[0-9]+{places}\z"), value)
+    return value
+
+
+def parse_delimited(lines: DataFrame, schema: str | StructType, value: str = "value", source: str = "lines") -> Split:
+    """Typed rows from unquoted comma lines, with any schema of plain types.
+
+    A line must have as many fields as the schema, each empty, which is null, or fitting
+    its type. Text is kept as it is. Empty lines give nothing; others go to quarantine.
+    """
+    columns = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+    split = materialize(lines.where(F.col(value) != ""), [F.split(value, ",", -1).alias("fields")], [value])
+    texts = [F.get("fields", F.lit(i)) for i in range(len(columns))]
+    # Names of their own, as the schema may have the names of the columns used here.
+    values = [F.when(text != "", parse_field(text, c.dataType)).alias(f"_{i}") for i, (text, c) in enumerate(zip(texts, columns))]
+    parsed = materialize(split, values, [value, "fields"])
+    fits = F.size("fields") == len(columns)
+    for i, text in enumerate(texts):
+        fits &= (text == "") | F.col(f"_{i}").isNotNull()
+    good = parsed.where(fits).select(*[F.col(f"_{i}").alias(c.name) for i, c in enumerate(columns)])
+    return Split(good, quarantine_rows(parsed.where(~F.coalesce(fits, F.lit(False))), source, "does not fit the schema", value))
+
+
 def render_records(df: DataFrame, columns: list[str] | None = None, decimals: tuple[str, ...] = (),
                    name: str = "value") -> DataFrame:
     """Comma-joined text lines, no quoting; a null becomes an empty field.

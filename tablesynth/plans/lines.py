@@ -34,8 +34,8 @@ from tablesynth.operators.records import (
 )
 from tablesynth.operators.sampling import FILE_COL, ROW_COL, sampled_flag, with_file_position
 from tablesynth.plans import sqlparts as sql
-from tablesynth.sources.files import read_written_lines, refuse_input_target, write_lines
-from tablesynth.sources.storage import computed_once, new_output_folder, read_named_table
+from tablesynth.sources.files import number_lines, read_written_lines, refuse_input_target, write_lines
+from tablesynth.sources.storage import computed_once, new_output_folder, read_named_table, written
 
 log = logging.getLogger(__name__)
 
@@ -238,6 +238,19 @@ def infected_subset_job(lines: DataFrame, out: str, p: float = 0.02, seed: int =
     write_lines(sample_lines(lines.select("value"), p, seed), out)
 
 
+def text_sample_job(lines: DataFrame, out: str, p: float = 0.02, seed: int = 42) -> DataFrame:
+    """Write a sample of a text file's lines in their order; returns it as line_no and value.
+
+    ``lines`` must be a direct text scan. Each line is kept independently with probability
+    p, by a draw on its number, so the sample depends on the file and the seed alone.
+    """
+    refuse_input_target(out, lines)
+    numbered = number_lines(lines)
+    kept = written(numbered.where(sampled_flag(p, [F.col("line_no")], seed, "infected")), "text_sample")
+    write_lines(kept.orderBy("line_no"), out)
+    return kept
+
+
 def infected_subset_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 2% Bernoulli sample of people lines, written and read back byte for byte."""
     out = new_output_folder(spark, "infected_subset_sample")
@@ -285,6 +298,26 @@ def sample_then_flag_people(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Plain line I/O
 
 
+def sorted_lines_job(lines: DataFrame, out: str, quarantine_out: str) -> None:
+    """Write the good lines by rising key, then by their bytes, over all files in name order.
+
+    Copies of one line are told apart by their place in the input, so that a line which
+    makes up much of the table still spreads over many tasks.
+    """
+    refuse_input_target(out, lines)
+    refuse_input_target(quarantine_out, lines)
+    split = key_lines(lines.select("value", F.monotonically_increasing_id().alias("at")), source="people_lines", keep=("at",))
+    write_lines(split.good.orderBy("key", "line", "at"), out, "line")
+    split.quarantine.drop("at").write.mode("overwrite").parquet(quarantine_out)
+
+
+def people_file_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """People lines written in id order, read back with their position over all files."""
+    out = new_output_folder(spark, "people_file_sorted")
+    sorted_lines_job(load_people_lines(spark, tables_dir), out + "/people", out + "/quarantine")
+    return number_lines(read_written_lines(spark, out + "/people")).withColumnRenamed("line_no", "position")
+
+
 def write_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """People lines written unchanged to a text folder and read back split at LF."""
     out = new_output_folder(spark, "write_lines")
@@ -350,4 +383,8 @@ SELECT
   (SELECT CAST(count(*) AS BIGINT) FROM ik WHERE key NOT IN (SELECT key FROM pk)) AS infected_ids_unmatched
 """
 
+SORTED_PEOPLE_SQL = f"""
+WITH {_P} SELECT row_number() OVER (ORDER BY key, encode(line)) AS position, line AS value FROM p WHERE kind = 'good'
+"""
+
 PEOPLE_LINE_VALUES_SQL = "SELECT value FROM people_lines"

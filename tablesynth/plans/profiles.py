@@ -119,11 +119,11 @@ def customer_spend_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------------------
 # Reference SQL (DuckDB) over the same tables
 
-_PERSONS = (f"WITH {sql.lines_cte('i', 'infected_lines', 'reported_at')}, people AS ({CLEAN_PEOPLE_SQL}), "
-            f"persons AS (SELECT id, x, y, id IN (SELECT key FROM i WHERE kind = 'good') AS reported FROM people)")
+PERSONS_CTES = (f"{sql.lines_cte('i', 'infected_lines', 'reported_at')}, people AS ({CLEAN_PEOPLE_SQL}), "
+                f"persons AS (SELECT id, x, y, id IN (SELECT key FROM i WHERE kind = 'good') AS reported FROM people)")
 
 GRID_DENSITY_SQL = f"""
-{_PERSONS}
+WITH {PERSONS_CTES}
 SELECT CAST(a AS INTEGER) AS cell_x, CAST(b AS INTEGER) AS cell_y, count(id) AS people,
        count(id) FILTER (reported) AS infected,
        CASE WHEN count(id) > 0 THEN count(id) FILTER (reported) / count(id) END AS infected_share
@@ -133,7 +133,7 @@ GROUP BY a, b
 """
 
 CONTACTS_SQL = f"""
-{_PERSONS},
+WITH {PERSONS_CTES},
 c AS (SELECT id, reported, CAST(x * 100 AS BIGINT) AS x, CAST(y * 100 AS BIGINT) AS y FROM persons)
 SELECT p.id AS infected_id, q.id AS contact_id,
        sqrt(CAST((p.x - q.x) * (p.x - q.x) + (p.y - q.y) * (p.y - q.y) AS DOUBLE)) / 100 AS distance

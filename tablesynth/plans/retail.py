@@ -332,9 +332,9 @@ def customers_ingest_job(export: DataFrame, out: str, quarantine_out: str) -> No
         split.quarantine.write.mode("overwrite").parquet(quarantine_out)
 
 
-def customers_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def customers_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean customers (unique ID, domains checked), read back from the written table."""
-    out = new_output_folder(spark, "customers_csv_ingest")
+    out = new_output_folder(spark, "customers_ingest")
     customers_ingest_job(load_customers(spark, tables_dir), out + "/customers", out + "/quarantine")
     return spark.read.parquet(out + "/customers")
 
@@ -349,9 +349,9 @@ def purchases_ingest_job(export: DataFrame, known: DataFrame, out: str, quaranti
         split.quarantine.write.mode("overwrite").parquet(quarantine_out)
 
 
-def purchases_csv_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def purchases_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean purchases (unique TransID, known CustID), read back from the written table."""
-    out = new_output_folder(spark, "purchases_csv_ingest")
+    out = new_output_folder(spark, "purchases_ingest")
     purchases_ingest_job(load_purchases(spark, tables_dir), load_customers(spark, tables_dir),
                          out + "/purchases", out + "/quarantine")
     return spark.read.parquet(out + "/purchases")

@@ -13,9 +13,11 @@ from urllib.parse import unquote, urlsplit
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 from tablesynth.functions.text import csv_field, shortest_decimal
-from tablesynth.operators.records import render_records
+from tablesynth.operators.records import Split, parse_delimited, render_records
+from tablesynth.sources.storage import written
 
 LINE_SCHEMA = "value STRING"
 CUSTOMERS_DDL = "ID BIGINT, Name STRING, Age INT, CountryCode INT, Salary DECIMAL(10,2)"
@@ -50,6 +52,27 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).text(path)
 
 
+def number_lines(lines: DataFrame) -> DataFrame:
+    """line_no and value: text lines numbered from 1, file by file in name order.
+
+    ``lines`` must be a direct text scan. Files are read in splits, each by one task from
+    its start to its end, so a line's place in its split needs no shuffle. Only the splits
+    are put in order, one row each. The scan is written once, so that the splits counted
+    are those that are numbered, also when a lost task is run again.
+    """
+    split = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    placed = written(lines.select(split.alias("split"), F.monotonically_increasing_id().alias("at"), "value"), "placed_lines")
+    counts = placed.groupBy("split").agg(F.min("at").alias("first"), F.count("*").alias("n"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = counts.select("split", (before - F.col("first") + 1).alias("shift"))
+    return placed.join(starts, "split").select((F.col("at") + F.col("shift")).alias("line_no"), "value")
+
+
+def read_delimited(spark: SparkSession, path: str | list[str], schema: str | StructType) -> Split:
+    """Headerless, unquoted comma files in columns of any schema; other lines quarantined (see ``parse_delimited``)."""
+    return parse_delimited(read_lines(spark, path), schema)
+
+
 def read_table(spark: SparkSession, path: str, schema: str | StructType | None = None,
                fmt: str = "parquet") -> DataFrame:
     """A table from files of the given format, with a fixed schema when one is given."""

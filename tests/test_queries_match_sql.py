@@ -3,7 +3,7 @@
 import pytest
 
 from table_checks import assert_same, duck, tables_dir
-from tablesynth.plans import lines, population, profiles, retail
+from tablesynth.plans import exposure, lines, population, profiles, retail
 
 CASES = [
     (retail.uniform_int_column, retail.DRAW_INT_SQL),
@@ -37,8 +37,8 @@ CASES = [
     (retail.customers_file_generate, retail.GENERATED_CUSTOMERS_SQL),
     (retail.purchases_file_generate, retail.GENERATED_PURCHASES_SQL),
     (retail.retail_build, retail.RETAIL_BUILD_SQL),
-    (retail.customers_csv_ingest, retail.CLEAN_CUSTOMERS_SQL),
-    (retail.purchases_csv_ingest, retail.CLEAN_PURCHASES_SQL),
+    (retail.customers_ingest, retail.CLEAN_CUSTOMERS_SQL),
+    (retail.purchases_ingest, retail.CLEAN_PURCHASES_SQL),
     (retail.purchases_orphan_check, retail.ORPHAN_PURCHASES_SQL),
     (retail.customers_without_purchases, retail.CUSTOMERS_WITHOUT_PURCHASES_SQL),
     (retail.purchases_known_customer_flag, retail.PURCHASES_KNOWN_CUSTOMER_SQL),
@@ -50,6 +50,9 @@ CASES = [
     (profiles.infected_reports_by_day, profiles.REPORTS_BY_DAY_SQL),
     (profiles.purchases_per_country, profiles.PURCHASES_PER_COUNTRY_SQL),
     (profiles.customer_spend_profile, profiles.SPEND_PROFILE_SQL),
+    (exposure.infected_clusters, exposure.CLUSTERS_SQL),
+    (exposure.exposure_notices, exposure.NOTICES_SQL),
+    (lines.people_file_sorted, lines.SORTED_PEOPLE_SQL),
 ]
 
 

@@ -47,7 +47,7 @@ def plan_text(df):
 
 def test_no_python_udfs_or_cartesian_products(spark):
     for job in (lines.people_infected_flag, lines.flag_reconcile, retail.assign_foreign_key_query,
-                retail.draw_rows_query, retail.purchases_csv_ingest, population.people_lines_ingest,
+                retail.draw_rows_query, retail.purchases_ingest, population.people_lines_ingest,
                 retail.letters_column, retail.sampled_customer_purchases):
         plan = plan_text(job(spark, SF))
         for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
