@@ -21,9 +21,9 @@ from tablesynth.sources.storage import written
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents whose perplexity is beyond their language's limit."""
+    """Drop documents that read unlike trusted text, or like text labelled bad or toxic."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    judged = judge_quality(docs, labels.where("quality = 1 and toxic = 0"))
+    judged = judge_quality(docs, labels.where("quality = 1 and toxic = 0"), unwanted=labels.where("quality = 0 or toxic = 1"))
     return docs.join(judged.where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
 
 
