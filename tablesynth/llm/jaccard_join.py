@@ -210,7 +210,9 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     words has them as its one shingle. component_id is the least doc_id that the document
     reaches by links, itself included. Null, empty and wordless texts have no shingles and
     no links. Documents with equal sets are linked and compared with others only once.
-    Ids should be unique; rows that share one are told apart by their sets.
+    Ids should be unique; rows that share one are told apart by their sets. The result names
+    components, not links: pairs that others have joined already are not compared, so neither
+    all links nor a document's number of links can be had from it.
     """
 
     def measure(rows, data, offsets):
