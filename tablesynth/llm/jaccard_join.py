@@ -19,7 +19,7 @@ entry still leaves apart is compared afterwards, unless sizes rule a link out.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -28,11 +28,14 @@ from pyspark.sql import functions as F
 
 from tablesynth.llm.texts import SPACED, find_words, lists, map_texts, mix, send_package, windows
 from tablesynth.operators.components import connected_components
+from tablesynth.operators.numbering import broadcast_if_small
 from tablesynth.sources.storage import written
 
 SHINGLE_WORDS = 5
-#: 64-bit numbers in a set's parity bitmap: enough to tell sets of a few thousand elements apart.
+#: 64-bit numbers in the parity bitmap of a set of up to 2048 elements; larger sets have more.
 PARITY_LONGS = 32
+#: Up to so many ids of texts to compare are sent to where the texts are, instead of all texts to the ids.
+IDS_SENT = 1_000_000
 #: Elements in at least this many texts are frequent.
 FREQUENT = 64
 #: A bound on the list of frequent elements that goes to every task, at four bytes each: in
@@ -51,14 +54,26 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return flat, at, np.where(np.diff(at) > 0, np.maximum(keys, 1), 0)
 
 
-def parity_bits(flat: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For each set, whether an odd number of its elements falls on each bit.
+def parity_bits(flat: np.ndarray, at: np.ndarray) -> pa.Array:
+    """For each set, whether an odd number of its elements falls on each bit of a bitmap.
 
-    Two sets' bitmaps differ in no more bits than the sets have elements of their own.
+    Two sets' bitmaps differ in no more bits than the sets have elements of their own. A bitmap
+    has as many bits as its set has elements or more, so that unlike sets differ in many.
     """
-    bits, n = 64 * PARITY_LONGS, len(at) - 1
-    place = np.repeat(np.arange(n), np.diff(at)) * bits + (mix(flat) % np.uint64(bits)).astype(np.int64)
-    return np.packbits(np.bincount(place, minlength=n * bits).astype(np.uint8) & 1).view(np.int64)
+    sizes = np.diff(at)
+    longs = PARITY_LONGS << np.ceil(np.log2(np.maximum(sizes / (64 * PARITY_LONGS), 1))).astype(np.int64)
+    ends = np.cumsum(longs)
+    place = (mix(flat) % np.repeat(64 * longs, sizes).astype(np.uint64)).astype(np.int64) + np.repeat(64 * (ends - longs), sizes)
+    odd = np.bincount(place, minlength=64 * int(ends[-1]) if len(ends) else 0).astype(np.uint8) & 1
+    return lists(np.packbits(odd).view(np.int64), np.append(0, ends))
+
+
+def differing_bits(x: np.ndarray, y: np.ndarray) -> int:
+    """In how many bits two bitmaps differ; the longer one is folded to the length of the other."""
+    while len(x) != len(y):
+        x, y = (x, y) if len(x) > len(y) else (y, x)
+        x = x[: len(x) // 2] ^ x[len(x) // 2 :]
+    return int(np.bitwise_count((x ^ y).view(np.uint64)).sum())
 
 
 def short(shingles: np.ndarray) -> np.ndarray:
@@ -155,6 +170,16 @@ def set_pairs(a: Column, b: Column) -> list[Column]:
     return [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
 
 
+def where_pairs(both: DataFrame, holds: Callable[[pa.Scalar, pa.Scalar], bool]) -> DataFrame:
+    """a and b of the pairs for which a condition on of_a and of_b holds."""
+    def judge(batches):
+        for batch in batches:
+            yield batch.select([0, 1]).filter(pa.array([holds(x, y) for x, y in zip(batch.column(2), batch.column(3))], pa.bool_()))
+
+    send_package(both.sparkSession)
+    return both.select("a", "b", "of_a", "of_b").mapInArrow(judge, "a long, b long")
+
+
 def compare(pairs: DataFrame, members: DataFrame, docs: DataFrame, text: str, doc_id: str) -> DataFrame:
     """The pairs a, b of set keys whose sets are similar enough, by their whole texts.
 
@@ -163,11 +188,14 @@ def compare(pairs: DataFrame, members: DataFrame, docs: DataFrame, text: str, do
     """
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     sketches = members.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("_id"), F.first("n_shingles").alias("n"), F.first("bits").alias("bits"))
-    sides = [sketches.select(F.col("node").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}")) for c in "ab"]
-    apart = reduce(lambda x, y: x + y, (F.bit_count(F.get("bits_a", F.lit(k)).bitwiseXOR(F.get("bits_b", F.lit(k)))) for k in range(PARITY_LONGS)))
-    pairs = written(pairs.join(sides[0], "a").join(sides[1], "b").where(9 * apart <= F.col("n_a") + F.col("n_b")).select("a", "b"), "near")
+    sides = [sketches.select(F.col("node").alias(c), F.struct("n", "bits").alias(f"of_{c}")) for c in "ab"]
+
+    def could_be_near(x: pa.StructScalar, y: pa.StructScalar) -> bool:
+        return 9 * differing_bits(x["bits"].values.to_numpy(), y["bits"].values.to_numpy()) <= x["n"].as_py() + y["n"].as_py()
+
+    pairs = written(where_pairs(pairs.join(sides[0], "a").join(sides[1], "b"), could_be_near), "near")
     one = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(sketches, "node").select("node", "_id")
-    texts = docs.select(F.col(doc_id).alias("_id"), text).join(one, "_id")
+    texts = docs.select(F.col(doc_id).alias("_id"), text).join(broadcast_if_small(one, IDS_SENT), "_id")
 
     def cut(rows, data, offsets):
         flat, at, keys = shingle_sets(data, offsets)
@@ -175,20 +203,13 @@ def compare(pairs: DataFrame, members: DataFrame, docs: DataFrame, text: str, do
 
     cuts = map_texts(texts, text, {"wanted": "node"}, cut, "node long, wanted long, elements array<long>")
     sets = written(cuts.where("node = wanted").select("node", "elements").dropDuplicates(["node"]), "sets")
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("elements").alias("of_a")), "a").join(sets.select(F.col("node").alias("b"), F.col("elements").alias("of_b")), "b")
+    sides = [sets.select(F.col("node").alias(c), F.col("elements").alias(f"of_{c}")) for c in "ab"]
 
-    def judge(batches):
-        for batch in batches:
-            ends = [(c.offsets.to_numpy(), c.values.to_numpy()) for c in (batch.column(2), batch.column(3))]
-            linked = []
-            for i in range(batch.num_rows):
-                x, y = (values[at[i] : at[i + 1]] for at, values in ends)
-                shared = len(np.intersect1d(x, y, assume_unique=True))
-                linked.append(100 * shared >= 80 * (len(x) + len(y) - shared))
-            yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
+    def near(x: pa.ListScalar, y: pa.ListScalar) -> bool:
+        shared = len(np.intersect1d(x.values.to_numpy(), y.values.to_numpy(), assume_unique=True))
+        return 100 * shared >= 80 * (len(x) + len(y) - shared)
 
-    send_package(pairs.sparkSession)
-    return written(both.select("a", "b", "of_a", "of_b").mapInArrow(judge, "a long, b long"), "links")
+    return written(where_pairs(pairs.join(sides[0], "a").join(sides[1], "b"), near), "links")
 
 
 def remaining_pairs(entries: DataFrame, roots: DataFrame, compared: DataFrame) -> DataFrame:
@@ -217,8 +238,7 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
 
     def measure(rows, data, offsets):
         flat, at, keys = shingle_sets(data, offsets)
-        bits = lists(parity_bits(flat, at), PARITY_LONGS * np.arange(len(at)))
-        return {"doc_id": rows.column(0), "node": keys, "n_shingles": np.diff(at), "bits": bits}
+        return {"doc_id": rows.column(0), "node": keys, "n_shingles": np.diff(at), "bits": parity_bits(flat, at)}
 
     members = written(map_texts(docs, text, {"doc_id": doc_id}, measure, f"doc_id {dict(docs.dtypes)[doc_id]}, node long, n_shingles long, bits array<long>"), "members")
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
