@@ -18,6 +18,20 @@ def broadcast_if_small(side: DataFrame, most: int = SMALL_ROWS) -> DataFrame:
     return F.broadcast(side) if side.limit(most + 1).count() <= most else side
 
 
+def _in_ranges(rows: DataFrame, order: list[str | Column]) -> DataFrame:
+    """The rows sorted and cut into ranges, _part, with their place _at in their range; written once."""
+    placed = written(rows.withColumn("_copy", F.monotonically_increasing_id()), "rows")
+    ranges = placed.repartitionByRange(*order, "_copy").sortWithinPartitions(*order, "_copy").drop("_copy")
+    place = F.monotonically_increasing_id()
+    return written(ranges.withColumn("_place", place), "ranges").select("*", F.shiftright("_place", 33).alias("_part"), F.col("_place").bitwiseAND((1 << 33) - 1).alias("_at")).drop("_place")
+
+
+def _before(column: str | Column, *window: str) -> Column:
+    """The sum over the rows before this one, 0 for the first."""
+    by = Window.partitionBy(*window[:-1]) if window[:-1] else Window
+    return F.coalesce(F.sum(column).over(by.orderBy(window[-1]).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+
 def number_rows(rows: DataFrame, order: list[str | Column], name: str = "number") -> DataFrame:
     """The rows with a number each, from 0 without gaps, by rising ``order``; nulls come first.
 
@@ -26,11 +40,16 @@ def number_rows(rows: DataFrame, order: list[str | Column], name: str = "number"
     apart by their place in the input, so many equal rows spread over many ranges. Rows
     are written twice: leave out columns that are not needed.
     """
-    placed = written(rows.withColumn("_copy", F.monotonically_increasing_id()), "rows")
-    ranges = placed.repartitionByRange(*order, "_copy").sortWithinPartitions(*order, "_copy").drop("_copy")
-    ranged = written(ranges.withColumn("_at", F.monotonically_increasing_id()), "ranges")
-    part = F.shiftright("_at", 33)
-    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
-    starts = ranged.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).select("_part", F.coalesce(before, F.lit(0)).alias("_start"))
-    number = F.col("_start") + F.col("_at").bitwiseAND((1 << 33) - 1)
-    return ranged.withColumn("_part", part).join(broadcast_if_small(starts), "_part").withColumn(name, number).drop("_part", "_start", "_at")
+    ranged = _in_ranges(rows, order)
+    starts = ranged.groupBy("_part").agg(F.count("*").alias("_n")).select("_part", _before("_n", "_part").alias("_start"))
+    return ranged.join(broadcast_if_small(starts), "_part").withColumn(name, F.col("_start") + F.col("_at")).drop("_part", "_start", "_at")
+
+
+def running_totals(rows: DataFrame, order: list[str | Column], amount: str, name: str = "before", number: str = "number") -> DataFrame:
+    """``number_rows``, and the sum of ``amount`` over all rows before each."""
+    ranged = _in_ranges(rows, order)
+    sizes = ranged.groupBy("_part").agg(F.count("*").alias("_n"), F.sum(amount).alias("_sum"))
+    starts = sizes.select("_part", _before("_n", "_part").alias("_start"), _before("_sum", "_part").alias("_above"))
+    added = ranged.withColumn("_within", _before(amount, "_part", "_at")).join(broadcast_if_small(starts), "_part")
+    return (added.withColumn(number, F.col("_start") + F.col("_at")).withColumn(name, F.col("_above") + F.col("_within"))
+            .drop("_part", "_start", "_at", "_above", "_within"))

@@ -20,6 +20,8 @@ handful of block rows rather than a third of the table in one task.
 from __future__ import annotations
 
 import math
+from bisect import bisect
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +36,10 @@ from tablesynth.sources.storage import shared_folder
 HEAVY_ROWS = 4096
 # Distinct rows per numbering bucket (one window partition each).
 ROWS_PER_BUCKET = 1 << 20
+# Up to so many rows may be sorted, or drawn, by way of the driver.
+FEW_ROWS = 10_000
+# Ranges of the rows' hash whose sizes tell where a drawn position is.
+HASH_RANGES = 1 << 16
 
 FILE_COL = "__file"
 ROW_COL = "__row"
@@ -74,6 +80,37 @@ def sampled_flag(p: float, key: list, seed: int, tag: str = "sample", method: st
     return F.coalesce(keyed_uniform(seed, tag, *key, method=method) < F.lit(float(p)), F.lit(False))
 
 
+def exact_sample(rows: DataFrame, k: int, seed: int | None = None, tag: str = "exact", few: int = FEW_ROWS) -> DataFrame:
+    """Exactly k rows (all if there are fewer), each set of k being equally likely; rows unchanged.
+
+    ``rows`` must be a direct Parquet scan. Every row has a draw, keyed on its position in its
+    file, and the k least draws win. The k-th is found without a sort: counts of draws by range
+    show the range that holds it, which is cut again until few rows are left in it. Each pass
+    reads positions only, no columns.
+    """
+    seed = new_seed() if seed is None else seed
+    placed = with_file_position(rows)
+    draws = placed.select(F.struct(keyed_hash(seed, tag, F.col(FILE_COL), F.col(ROW_COL)).alias("h"), FILE_COL, ROW_COL).alias("draw"))
+    low, bits, left, inside = 0, 52, k, None
+    while k > 0 and bits and (inside is None or inside > few):
+        within = draws.where(F.col("draw.h").between(low, low + (1 << bits) - 1))
+        bits -= 13
+        slot = F.shiftright(F.col("draw.h") - low, bits)
+        counts = sorted(within.groupBy(slot.alias("slot")).count().collect())  # 8192 ranges at most
+        for number, inside in counts:
+            if left <= inside:
+                low += number << bits
+                break
+            left -= inside
+        else:
+            return rows  # fewer than k rows
+    if k <= 0:
+        return rows.where(F.lit(False))
+    last = draws.where(F.col("draw.h").between(low, low + (1 << bits) - 1)).orderBy("draw").limit(left).agg(F.max("draw")).first()[0]
+    h, limit = keyed_hash(seed, tag, F.col(FILE_COL), F.col(ROW_COL)), F.struct(F.lit(last.h), F.lit(last[FILE_COL]), F.lit(last[ROW_COL]).cast("long"))
+    return placed.where(F.struct(h, FILE_COL, ROW_COL) <= limit).drop(FILE_COL, ROW_COL)
+
+
 class RowIndex(NamedTuple):
     """A dense index over a table's rows, ready for uniform lookups."""
 
@@ -161,22 +198,43 @@ def lookup_rows(probes: DataFrame, position: Column, index: RowIndex,
     return out.drop("__pos", "__l_hit")
 
 
+def rows_near(df: DataFrame, n: int, seed: int, tag: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that n draws can hit, and the draws with their positions among those rows.
+
+    The index orders rows by a hash. Row counts by range of the hash tell in which range each
+    drawn position falls, so the rows of all other ranges need not be numbered.
+    """
+    width = TWO_POW_52 // HASH_RANGES
+    in_range = F.floor(keyed_hash(seed, "bucket", length_prefixed(*df.columns)) / F.lit(width)).cast("int")
+    counts = dict(df.groupBy(in_range.alias("range")).count().collect())
+    ranges = sorted(counts)
+    ends = list(accumulate(counts[r] for r in ranges))
+    drawn, hit = [], set()
+    if ends:
+        position = F.pmod(keyed_hash(seed, tag, F.col("draw_id")), F.lit(ends[-1]))
+        drawn = [(*row, bisect(ends, row[1])) for row in id_range(df.sparkSession, n, "draw_id").select("draw_id", position).collect()]
+        hit = {at for *_, at in drawn}
+    # What a position loses: the rows before it that are in ranges without a draw.
+    lost = list(accumulate((0 if at in hit else counts[r] for at, r in enumerate(ranges)), initial=0))
+    draws = df.sparkSession.createDataFrame([(i, position - lost[at]) for i, position, at in drawn], "draw_id BIGINT, position BIGINT")
+    return df.where(in_range.isin([ranges[at] for at in hit])), draws
+
+
 def draw_rows(df: DataFrame, n: int, seed: int | None = None, tag: str = "draw",
               buckets: int | None = None) -> DataFrame:
     """n draws of a whole row, uniform over rows and with replacement, as draw_id + row.
 
-    An empty table or n <= 0 gives no rows.
+    An empty table or n <= 0 gives no rows. Few draws shuffle only few rows of the table.
     """
     seed = new_seed() if seed is None else seed
     spark: SparkSession = df.sparkSession
     cols = df.columns
-    if n <= 0:
-        return spark.createDataFrame([], df.select(F.lit(1).cast("bigint").alias("draw_id"), *cols).schema)
-    index = build_row_index(df, cols, seed, buckets=buckets)
-    draws = id_range(spark, n, "draw_id")
-    if index.total == 0:
-        return draws.where(F.lit(False)).select("draw_id", *[F.lit(None).cast(df.schema[c].dataType).alias(c)
-                                                              for c in cols])
-    pos = F.pmod(keyed_hash(seed, tag, F.col("draw_id")), F.lit(index.total))
-    out = lookup_rows(draws, pos, index)
+    if n <= FEW_ROWS:
+        df, draws = rows_near(df, max(n, 0), seed, tag)
+        index = build_row_index(df, cols, seed, buckets=buckets)
+    else:
+        index = build_row_index(df, cols, seed, buckets=buckets)
+        position = F.pmod(keyed_hash(seed, tag, F.col("draw_id")), F.lit(max(index.total, 1)))
+        draws = id_range(spark, n if index.total else 0, "draw_id").withColumn("position", position)
+    out = lookup_rows(draws, F.col("position"), index)
     return out.select("draw_id", *[F.col("__drawn_" + c).alias(c) for c in cols])

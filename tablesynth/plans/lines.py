@@ -32,7 +32,7 @@ from tablesynth.operators.records import (
     key_lines,
     split_keyed,
 )
-from tablesynth.operators.sampling import FILE_COL, ROW_COL, sampled_flag, with_file_position
+from tablesynth.operators.sampling import FILE_COL, ROW_COL, exact_sample, sampled_flag, with_file_position
 from tablesynth.plans import sqlparts as sql
 from tablesynth.sources.files import number_lines, read_written_lines, refuse_input_target, write_lines
 from tablesynth.sources.storage import computed_once, new_output_folder, read_named_table, written
@@ -258,6 +258,14 @@ def infected_subset_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_written_lines(spark, out)
 
 
+def people_exact_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly 2% of the people lines, rounded down, written unchanged and read back."""
+    lines = load_people_lines(spark, tables_dir)
+    out = new_output_folder(spark, "people_exact_sample")
+    write_lines(exact_sample(lines, lines.count() // 50, 42), out)
+    return read_written_lines(spark, out)
+
+
 def sample_then_flag(lines: DataFrame, p: float, seed: int, tag: str = "infected") -> tuple[DataFrame, DataFrame]:
     """(flagged, quarantine): sample rows by position, then flag every good line by key.
 

@@ -9,13 +9,14 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tablesynth.functions.draws import keyed_hash, new_seed
 from tablesynth.operators.columns import id_range, uniform_cents
 from tablesynth.operators.records import (
     PEOPLE_COLUMNS,
+    append_field,
     classify_lines,
     key_lines,
     parse_people,
@@ -31,6 +32,7 @@ from tablesynth.sources.files import (
     read_written_lines,
     refuse_input_target,
     write_delimited,
+    write_lines,
 )
 from tablesynth.sources.storage import computed_once, new_output_folder
 
@@ -94,25 +96,21 @@ def population_build_job(spark: SparkSession, out: str, n: int = 10_000_000, p:
                          seed: int | None = None) -> PopulationReport:
     """Write people, their 2% infected subset and everyone flagged, under ``out``.
 
-    The subset keeps a person when its keyed draw is below p, so the flag of the
-    third output is the same predicate: its yes rows are exactly the infected rows
-    without a join, and a rerun with the same seed rewrites identical files.
+    Each person's columns are drawn once, for the people file. The other two are made from its
+    lines: the subset keeps a person when its keyed draw is below p, and the flag is the same
+    predicate, so the yes rows are exactly the infected ones without a join. A rerun with the
+    same seed rewrites identical files. The counts are taken while the rows are written.
     """
     seed = new_seed() if seed is None else seed
-    base = people(spark, n, seed)
-    hit = sampled_flag(p, [F.col("id")], seed, "infected")
-    write_people(base, out + "/people")
-    write_people(base.where(hit), out + "/infected")
-    flagged = base.withColumn("infected", F.when(hit, F.lit("yes")).otherwise(F.lit("no")))
-    write_delimited(flagged, out + "/flagged", list(PEOPLE_COLUMNS) + ["infected"], decimals=("x", "y"))
-    back = read_written_lines(spark, out + "/flagged")
-    counts = back.agg(
-        F.count(F.lit(1)).alias("people"),
-        F.count_if(F.col("value").endswith(",yes")).alias("infected"),
-        F.count_distinct(F.when(F.col("value").endswith(",yes"),
-                                F.substring_index("value", ",", 1))).alias("ids"),
-    ).first()
-    report = PopulationReport(int(counts["people"]), int(counts["infected"]), int(counts["ids"]))
+    generated, kept, flagged_yes = Observation(), Observation(), Observation()
+    write_people(people(spark, n, seed).observe(generated, F.count(F.lit(1)).alias("n")), out + "/people")
+    hit = sampled_flag(p, [F.substring_index("value", ",", 1)], seed, "infected")
+    lines = read_written_lines(spark, out + "/people")
+    write_lines(lines.where(hit).observe(kept, F.count(F.lit(1)).alias("n")), out + "/infected")
+    flagged = append_field(lines, "value", F.when(hit, F.lit("yes")).otherwise(F.lit("no")))
+    # Ids are numbered from 1, so each yes line has an id of its own.
+    write_lines(flagged.observe(flagged_yes, F.count_if(F.col("value").endswith(",yes")).alias("n")), out + "/flagged")
+    report = PopulationReport(generated.get["n"], kept.get["n"], flagged_yes.get["n"])
     log.info("generated %d people, %d infected, %d distinct infected ids", *report)
     return report
 

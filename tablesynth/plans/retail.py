@@ -30,6 +30,8 @@ from tablesynth.operators.validation import check_customers, check_purchases, sp
 from tablesynth.sources.files import (
     CUSTOMERS_DDL,
     PURCHASES_DDL,
+    csv_record,
+    number_lines,
     read_csv,
     read_csv_records,
     refuse_input_target,
@@ -216,9 +218,9 @@ def write_customers(df: DataFrame, out: str) -> None:
     write_csv(df.select(*CUSTOMER_COLUMNS), out, shortest=("Salary",))
 
 
-def write_purchases(df: DataFrame, out: str) -> None:
+def write_purchases(df: DataFrame, out: str, order_by: tuple[str, ...] = ()) -> None:
     """Purchases as CSV: header, CRLF, minimal quoting, TransTotal in shortest text."""
-    write_csv(df.select(*PURCHASE_COLUMNS), out, shortest=("TransTotal",))
+    write_csv(df.select(*PURCHASE_COLUMNS), out, ("TransTotal",), order_by)
 
 
 def write_customers_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,6 +237,15 @@ def write_purchases_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_csv_records(spark, out, PURCHASES_HEADER)
 
 
+def purchases_file_sorted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases written as CSV in TransID order; the records read back with their position over all files."""
+    out = new_output_folder(spark, "purchases_file_sorted")
+    write_purchases(load_purchases(spark, tables_dir), out, ("TransID",))
+    columns = ", ".join(f"{c} STRING" for c in PURCHASE_COLUMNS)
+    records = read_csv(spark, out, columns, multi_line=True, line_end="\r\n")
+    return number_lines(records, csv_record([F.col(c) for c in PURCHASE_COLUMNS])).withColumnRenamed("line_no", "position")
+
+
 def read_customers(spark: SparkSession, path: str, multi_line: bool = False, line_end: str | None = None) -> DataFrame:
     """Typed customers from CSV files with a header (see ``read_csv`` for the options)."""
     return read_csv(spark, path, CUSTOMERS_DDL, multi_line, line_end)
@@ -480,11 +491,15 @@ CUSTOMERS_CSV_RECORDS_SQL = (
                                      sql.csv_field("CountryCode"), sql.csv_field(sql.shortest("Salary"))])
     + " AS value FROM customers")
 
-PURCHASES_CSV_RECORDS_SQL = (
-    "SELECT " + " || ',' || ".join([sql.csv_field("TransID"), sql.csv_field("CustID"),
-                                     sql.csv_field(sql.shortest("TransTotal")), sql.csv_field("TransNumItems"),
-                                     sql.csv_field("TransDesc")])
-    + " AS value FROM purchases")
+_PURCHASE_RECORD = " || ',' || ".join([sql.csv_field("TransID"), sql.csv_field("CustID"),
+                                       sql.csv_field(sql.shortest("TransTotal")), sql.csv_field("TransNumItems"),
+                                       sql.csv_field("TransDesc")])
+PURCHASES_CSV_RECORDS_SQL = f"SELECT {_PURCHASE_RECORD} AS value FROM purchases"
+
+SORTED_PURCHASES_SQL = f"""
+SELECT row_number() OVER (ORDER BY TransID, encode(value)) AS position, value
+FROM (SELECT TransID, {_PURCHASE_RECORD} AS value FROM purchases)
+"""
 
 GENERATED_CUSTOMERS_SQL = _generated_customers("(SELECT count(*) FROM customers)")
 

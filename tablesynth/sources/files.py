@@ -8,6 +8,7 @@ input mid-job.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,16 +53,16 @@ def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     return spark.read.schema(LINE_SCHEMA).text(path)
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, value: str | Column = "value") -> DataFrame:
     """line_no and value: text lines numbered from 1, file by file in name order.
 
-    ``lines`` must be a direct text scan. Files are read in splits, each by one task from
+    ``lines`` must be a direct scan of files; ``value`` may be any expression over a row. Files are read in splits, each by one task from
     its start to its end, so a line's place in its split needs no shuffle. Only the splits
     are put in order, one row each. The scan is written once, so that the splits counted
     are those that are numbered, also when a lost task is run again.
     """
     split = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
-    placed = written(lines.select(split.alias("split"), F.monotonically_increasing_id().alias("at"), "value"), "placed_lines")
+    placed = written(lines.select(split.alias("split"), F.monotonically_increasing_id().alias("at"), (F.col(value) if isinstance(value, str) else value).alias("value")), "placed_lines")
     counts = placed.groupBy("split").agg(F.min("at").alias("first"), F.count("*").alias("n"))
     before = F.coalesce(F.sum("n").over(Window.orderBy("split").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     starts = counts.select("split", (before - F.col("first") + 1).alias("shift"))
@@ -98,10 +99,15 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: str | StructTyp
                           ignoreTrailingWhiteSpace=False, enforceSchema=True)
 
 
-def write_lines(df: DataFrame, path: str, value: str = "value") -> None:
+def in_order(df: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
+    """The rows as a sink writes them: sorted over all its files in name order, if an order is given."""
+    return df.orderBy(*order_by) if order_by else df
+
+
+def write_lines(df: DataFrame, path: str, value: str = "value", order_by: Sequence[str | Column] = ()) -> None:
     """Each value as it is, plus LF, in UTF-8 text files; the folder is replaced."""
     refuse_input_target(path, df)
-    df.select(F.col(value).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
+    in_order(df, order_by).select(F.col(value).alias("value")).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
 def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -110,25 +116,29 @@ def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_delimited(df: DataFrame, path: str, columns: list[str] | None = None,
-                    decimals: tuple[str, ...] = ()) -> None:
+                    decimals: tuple[str, ...] = (), order_by: Sequence[str | Column] = ()) -> None:
     """Headerless, unquoted comma lines with LF ends; ``decimals`` get two decimals."""
     refuse_input_target(path, df)
-    write_lines(render_records(df, columns, decimals), path)
+    write_lines(render_records(in_order(df, order_by), columns, decimals), path)
 
 
-def csv_ready(df: DataFrame, shortest: tuple[str, ...] = ()) -> DataFrame:
+def csv_columns(df: DataFrame, shortest: tuple[str, ...] = ()) -> list[Column]:
     """Columns as the CSV writer should print them: ``shortest`` decimals as 12.0, 12.05."""
-    return df.select(*[shortest_decimal(F.col(c)).alias(c) if c in shortest else F.col(c)
-                       for c in df.columns])
+    return [shortest_decimal(F.col(c)).alias(c) if c in shortest else F.col(c) for c in df.columns]
+
+
+def csv_ready(df: DataFrame, shortest: tuple[str, ...] = ()) -> DataFrame:
+    return df.select(*csv_columns(df, shortest))
 
 
-def write_csv(df: DataFrame, path: str, shortest: tuple[str, ...] = ()) -> None:
+def write_csv(df: DataFrame, path: str, shortest: tuple[str, ...] = (), order_by: Sequence[str | Column] = ()) -> None:
     """CSV in Python's default dialect: header in every file, CRLF, minimal quoting.
 
     A field is quoted only when it holds a comma, quote, CR or LF, with quotes doubled.
     Nulls and empty strings are empty fields; white space is kept unquoted. Decimal
     columns named in ``shortest`` drop trailing fractional zeros but keep one decimal.
-    An empty table gives a file with the header alone. The folder is replaced.
+    An empty table gives a file with the header alone. The folder is replaced. With
+    ``order_by``, records are sorted by it, then by their text, over all files in name order.
 
     Records are written as text, since the CSV sink turns a line break inside a field into
     the one between records. A task's first row brings the header of its file.
@@ -137,7 +147,10 @@ def write_csv(df: DataFrame, path: str, shortest: tuple[str, ...] = ()) -> None:
     header = csv_record([F.lit(c) for c in df.columns])
     record = csv_record([F.col(f"`{c}`") for c in df.columns])
     first = F.monotonically_increasing_id() % (1 << 33) == 0
-    lines = csv_ready(df, shortest).select(F.when(first, F.concat(header, F.lit("\r\n"), record)).otherwise(record).alias("value"))
+    ready = csv_ready(df, shortest)
+    if order_by:  # sorted by the columns' own values, not by their text
+        ready = df.select(F.struct(*order_by).alias("_order"), F.struct(*csv_columns(df, shortest)).alias("_row")).select("_order", "_row.*").orderBy("_order", record)
+    lines = ready.select(F.when(first, F.concat(header, F.lit("\r\n"), record)).otherwise(record).alias("value"))
     sink = {"lineSep": "\r\n", "maxRecordsPerFile": "0"}
     lines.write.mode("overwrite").options(**sink).text(path)
     if read_lines(df.sparkSession, path).isEmpty():

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
-TABLES = ("people_lines", "infected_lines", "customers", "purchases")
+TABLES = ("people_lines", "infected_lines", "customers", "purchases", "report_deliveries")
 
 
 def tables_dir(name: str) -> str:

@@ -3,7 +3,7 @@
 import pytest
 
 from table_checks import assert_same, duck, tables_dir
-from tablesynth.plans import exposure, lines, population, profiles, retail
+from tablesynth.plans import exposure, lines, population, profiles, retail, sales, spatial
 
 CASES = [
     (retail.uniform_int_column, retail.DRAW_INT_SQL),
@@ -53,6 +53,12 @@ CASES = [
     (exposure.infected_clusters, exposure.CLUSTERS_SQL),
     (exposure.exposure_notices, exposure.NOTICES_SQL),
     (lines.people_file_sorted, lines.SORTED_PEOPLE_SQL),
+    (retail.purchases_file_sorted, retail.SORTED_PURCHASES_SQL),
+    (sales.customer_abc_classes, sales.ABC_CLASSES_SQL),
+    (sales.customers_drawn_by_salary, sales.SALARY_DRAWS_SQL),
+    (sales.purchases_spread_evenly, sales.SPREAD_PURCHASES_SQL),
+    (spatial.nearest_infected, spatial.NEAREST_SQL),
+    (spatial.people_adaptive_cells, spatial.ADAPTIVE_CELLS_SQL),
 ]
 
 
