@@ -1,8 +1,8 @@
 """Extract the main text of web pages, block by block.
 
 A page becomes a flat list of text blocks. A decision tree keeps or drops each block by
-its word count and link density, those of the blocks before and after it, and the elements
-around it. The tree is trained on the labelled blocks in labelled_blocks.txt, in the
+its word count and link density, those of the blocks before and after it, and whether it is
+in an article or in what surrounds one. The tree is trained on the labelled blocks in labelled_blocks.txt, in the
 same features. A page is one row and needs nothing of any other page.
 """
 
@@ -46,17 +46,26 @@ FURNITURE_NAMES = re.compile(
 NAMING = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*+"|'[^']*+'|[^\s"'>]*+)""", re.I)
 
 
+@dataclass
+class Surround:
+    """An element whose kind or name says that it surrounds an article: its words, and whether a main heading is in it."""
+
+    words: int = 0
+    heading: bool = False
+
+
 @dataclass
 class Element:
     name: str
     article: bool = False
-    furniture: bool = False
+    heading: bool = False
     link: bool = False
+    surrounds: tuple[Surround, ...] = ()
 
     def inner(self, name: str, attributes: str = "") -> Element:
         article = self.article or name in ("article", "main")
         own = name in FURNITURE or name == "header" and not article or bool(attributes and FURNITURE_NAMES.search(" ".join(NAMING.findall(attributes))))
-        return Element(name, article, self.furniture or own, self.link or name == "a")
+        return Element(name, article, self.heading or name == "h1", self.link or name == "a", (*self.surrounds, Surround()) if own else self.surrounds)
 
 
 @dataclass
@@ -66,6 +75,11 @@ class Block:
     words: int = 0
     linked: int = 0
 
+    def __post_init__(self) -> None:
+        for element in self.around.surrounds:
+            element.words += self.words
+            element.heading |= self.around.heading
+
 
 @dataclass
 class Blocks:
@@ -138,12 +152,28 @@ def end_open_ended(elements: list[Element], name: str, counts: Counter[str]) ->
         del elements[k:]
 
 
+def in_furniture(blocks: list[Block]) -> list[bool]:
+    """Whether each block is in an element that surrounds the article.
+
+    A name like has-sidebar may stand on an element around the whole article. So an element does
+    not count if it has a main heading and over a fifth of the words that are in no such element
+    without one, or, on a page without main headings, over half of all words.
+    """
+    headed = any(b.around.heading for b in blocks)
+    words = sum(b.words for b in blocks if not headed or all(e.heading for e in b.around.surrounds))
+    wraps = lambda e: e.heading and 5 * e.words > words if headed else 2 * e.words > words
+    return [not all(map(wraps, b.around.surrounds)) for b in blocks]
+
+
 def features(blocks: list[Block]) -> np.ndarray:
-    """A row for each block: words and link density of it, the one before and the one after; in furniture; outside the article."""
+    """A row for each block: words and link density of it, the one before and the one after; in furniture; in the article or outside.
+
+    The last is 1 in an article element, -1 outside where the page has one, and 0 on other pages.
+    """
     own = np.array([[b.words, b.linked / max(b.words, 1)] for b in blocks], float).reshape(-1, 2)
     edge = np.zeros((1, 2))
     has_article = any(b.around.article for b in blocks)
-    around = np.array([[b.around.furniture, has_article and not b.around.article] for b in blocks], float).reshape(-1, 2)
+    around = np.array([[furniture, (1 if b.around.article else -1) if has_article else 0] for b, furniture in zip(blocks, in_furniture(blocks))], float).reshape(-1, 2)
     return np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), around]) if len(blocks) else np.zeros((0, 8))
 
 
@@ -182,18 +212,25 @@ def train_tree(rows: np.ndarray, labels: np.ndarray, depth: int = 5, least: int
 
 
 def labelled_pages(table: str) -> list[tuple[list[Block], np.ndarray]]:
-    """The blocks and labels of each page in a table written like labelled_blocks.txt."""
+    """The blocks and labels of each page in a table written like labelled_blocks.txt.
+
+    Lines that begin with the same elements are in the same ones, but for the last.
+    """
     pages: list[tuple[list[Block], list[int]]] = []
     for line in table.splitlines():
         if line.startswith("page"):
             pages.append(([], []))
+            elements, last = [Element("")], []
         elif line and line[0] != "#":
             label, path, words, linked = (x.strip() for x in line.split("|"))
-            around = Element("")
-            for step in path.split():
+            steps = path.split()
+            shared = next((k for k, (a, b) in enumerate(zip(steps[:-1], last[:-1])) if a != b), min(len(steps), len(last)) - 1)
+            del elements[max(shared, 0) + 1 :]
+            for step in steps[len(elements) - 1 :]:
                 name, _, kind = step.partition(".")
-                around = around.inner(name, f'class="{kind}"' if kind else "")
-            pages[-1][0].append(Block(around, "", int(words), int(linked)))
+                elements.append(elements[-1].inner(name, f'class="{kind}"' if kind else ""))
+            last = steps
+            pages[-1][0].append(Block(elements[-1], "", int(words), int(linked)))
             pages[-1][1].append(int(label))
     return [(blocks, np.array(labels)) for blocks, labels in pages]
 
@@ -214,7 +251,8 @@ def extract_main_text(pages: DataFrame, labelled: str | None = None, markup: str
 
     Character references are decoded, white space within a block becomes one space, and
     blocks are joined by line breaks in page order. A null or empty page, or one without main
-    text, has an empty text. labelled: another table of labelled blocks to train on.
+    text, has an empty text. Repeated pages have a row each, other columns are left out, and an
+    empty table gives an empty result. labelled: another table of labelled blocks to train on.
     """
     table = labelled or (Path(__file__).parent / "labelled_blocks.txt").read_text()
     kinds = dict(pages.dtypes)
