@@ -8,16 +8,11 @@ from pyspark.sql.window import Window
 
 from tablesynth.operators.records import BAD, GOOD, classify_lines, quarantine_rows
 from tablesynth.sources.storage import computed_once
-from tablesynth.streaming.merge import path_exists, run_available
+from tablesynth.streaming.changes import keep, kept, run_available
 
 DELIVERIES_DDL = "delivery BIGINT, value STRING, reported_at TIMESTAMP_NTZ"
 
 
-def _keep(df: DataFrame, root: str, name: str, batch_id: int) -> None:
-    """A batch's own part of a result; a batch that runs again replaces it."""
-    df.write.mode("overwrite").parquet(f"{root}/{name}/batch={int(batch_id)}")
-
-
 def stream_reports_by_hour(spark: SparkSession, deliveries: DataFrame, root: str, checkpoint: str, delay_hours: int = 24) -> DataFrame:
     """Count good report lines per hour; returns the counts after the last batch.
 
@@ -31,17 +26,17 @@ def stream_reports_by_hour(spark: SparkSession, deliveries: DataFrame, root: str
     def handle(batch: DataFrame, batch_id: int) -> None:
         with computed_once(classify_lines(batch)) as classified:
             good, bad = classified.where(F.col("kind") == GOOD), classified.where(F.col("kind") == BAD)
-            _keep(quarantine_rows(bad, "report_deliveries", "bad key", extra=("delivery", "reported_at")), root, "_quarantine", batch_id)
-            _keep(good.groupBy("delivery").agg(F.max("reported_at").alias("latest")), root, "latest", batch_id)
-            latest = spark.read.schema("delivery BIGINT, latest TIMESTAMP_NTZ, batch BIGINT").parquet(f"{root}/latest").where(F.col("batch") <= int(batch_id))
+            keep(quarantine_rows(bad, "report_deliveries", "bad key", extra=("delivery", "reported_at")), root, "_quarantine", batch_id)
+            keep(good.groupBy("delivery").agg(F.max("reported_at").alias("latest")), root, "latest", batch_id)
+            latest = kept(spark, root, "latest", "delivery BIGINT, latest TIMESTAMP_NTZ").where(F.col("batch") <= int(batch_id))
             earlier = Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1)
             known = latest.groupBy("delivery").agg(F.max("latest").alias("latest")).select("delivery", F.max("latest").over(earlier).alias("known"))
             hour = F.date_trunc("hour", "reported_at").cast("timestamp_ntz")
             closed = F.col("hour") + F.make_dt_interval(hours=F.lit(delay_hours + 1))
             # One row per delivery, so this side is small.
             judged = good.withColumn("hour", hour).join(F.broadcast(known), "delivery").withColumn("late", F.coalesce(closed <= F.col("known"), F.lit(False)))
-            _keep(judged.groupBy("hour").agg(F.count_if(~F.col("late")).alias("reports"), F.count_if("late").alias("late_reports")), root, "hours", batch_id)
-            _keep(judged.where("late").select("delivery", "value", "reported_at"), root, "late", batch_id)
+            keep(judged.groupBy("hour").agg(F.count_if(~F.col("late")).alias("reports"), F.count_if("late").alias("late_reports")), root, "hours", batch_id)
+            keep(judged.where("late").select("delivery", "value", "reported_at"), root, "late", batch_id)
 
     run_available(deliveries.select("delivery", "value", "reported_at"), handle, checkpoint)
     return reports_by_hour(spark, root)
@@ -49,7 +44,5 @@ def stream_reports_by_hour(spark: SparkSession, deliveries: DataFrame, root: str
 
 def reports_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """hour, reports and late_reports as of the last batch."""
-    schema = "hour TIMESTAMP_NTZ, reports BIGINT, late_reports BIGINT"
-    if not path_exists(spark, f"{root}/hours"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/hours").groupBy("hour").agg(F.sum("reports").alias("reports"), F.sum("late_reports").alias("late_reports"))
+    hours = kept(spark, root, "hours", "hour TIMESTAMP_NTZ, reports BIGINT, late_reports BIGINT")
+    return hours.groupBy("hour").agg(F.sum("reports").alias("reports"), F.sum("late_reports").alias("late_reports"))

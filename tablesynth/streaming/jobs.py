@@ -1,43 +1,31 @@
 """Structured Streaming jobs over report, people and purchase streams.
 
 Each job reads rows arriving as files (a fixed schema, any number of files per
-micro-batch), keeps its progress in a checkpoint folder, and maintains its result
-under an output root through ``BucketedTable``: a batch replayed after a stop
-rewrites exactly what it wrote before, so the final result does not depend on batch
-sizes or restarts. Bad rows of each batch go to ``<root>/_quarantine/batch=<n>``.
+micro-batch) and keeps its progress and state in a checkpoint folder. Its results are the
+changes of each batch under an output root (see ``changes.py``), so what is written follows
+what arrived, and the final result does not depend on batch sizes or restarts. Bad rows of each
+batch go to ``<root>/_quarantine``; a stream of their own, from the same files, finds them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesynth.operators.membership import flag_membership
-from tablesynth.operators.records import PEOPLE_COLUMNS, classify_lines, key_lines, split_keyed
-from tablesynth.operators.validation import (
-    CONFLICT,
-    PURCHASE_COLUMNS,
-    check_people,
-    check_purchases,
-    merge_records,
-)
+from tablesynth.operators.records import BAD, GOOD, PEOPLE_DDL, classify_lines, key_lines, quarantine_rows
+from tablesynth.operators.validation import CONFLICT, check_people, check_purchases
+from tablesynth.sources.files import PURCHASES_DDL
 from tablesynth.sources.storage import computed_once
-from tablesynth.streaming.merge import (
-    BUCKET,
-    DEFAULT_BUCKETS,
-    ROLLUP_EVERY,
-    BucketedTable,
-    bucket_of,
-    path_exists,
-    run_available,
-)
+from tablesynth.streaming.changes import keep, kept, latest, line_stream, path_exists, run_available
 
 REPORT_LINES_DDL = "value STRING, reported_at TIMESTAMP_NTZ"
 PEOPLE_LINES_DDL = "value STRING"
-
-
-def _quarantine(df: DataFrame, root: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{root}/_quarantine/batch={int(batch_id)}")
+#: Files of checked rows that are merged at once.
+VALID_FILES = 1000
+REGISTRY_DDL = "id BIGINT, first_reported_at TIMESTAMP_NTZ, last_reported_at TIMESTAMP_NTZ, reports BIGINT"
 
 
 def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
@@ -45,195 +33,123 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
     Lines of a table that the job read before its first batch have batch -1.
     """
+    if not path_exists(spark, f"{root}/_quarantine"):
+        return kept(spark, root, "_quarantine", "source STRING, reason STRING, value STRING")
     return spark.read.option("mergeSchema", True).parquet(f"{root}/_quarantine")
 
 
-# ---------------------------------------------------------------------------------
-# Reports: running distinct count
+def _keep_all(stream: DataFrame, root: str, name: str, checkpoint: str, mode: str = "append") -> None:
+    """Keep what each batch of a stream adds or changes under the name."""
+    run_available(stream, lambda batch, batch_id: keep(batch, root, name, batch_id), f"{checkpoint}/{name}", mode)
+
+
+def _good_reports(reports: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """key and reported_at of good report lines; the bad ones go to quarantine."""
+    lines = classify_lines(reports.select("value", "reported_at"))
+    _keep_all(quarantine_rows(lines.where(F.col("kind") == BAD), "infected_lines", "bad key", extra=("reported_at",)), root, "_quarantine", checkpoint)
+    return lines.where(F.col("kind") == GOOD).select("key", "reported_at")
 
 
 def stream_distinct_count(spark: SparkSession, reports: DataFrame, root: str, checkpoint: str) -> DataFrame:
-    """Keep a running count of distinct good report keys; returns the final count.
+    """Keep a running count of distinct good report keys; returns the count after the last batch.
 
-    The seen keys live in the stream's state store (``dropDuplicates``), checkpointed
-    with its progress. After each batch the number of new keys and the running
-    total are written to ``<root>/counts/batch=<n>``.
+    Keys seen before are in the stream's state; a batch writes how many new ones it had.
     """
-    keys = key_lines(reports.select("value")).good.select("key").dropDuplicates(["key"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = batch.count()
-        prior = 0
-        last = f"{root}/counts/batch={int(batch_id) - 1}"
-        if path_exists(spark, last):
-            # The previous batch's row holds the running total up to it.
-            prior = spark.read.parquet(last).first()["infected_ids"]
-        elif path_exists(spark, f"{root}/counts"):
-            prior = (spark.read.parquet(f"{root}/counts").where(F.col("batch") < int(batch_id))
-                     .agg(F.coalesce(F.sum("new_ids"), F.lit(0))).first()[0])
-        row = [(int(batch_id), int(new), int(prior) + int(new))]
-        (spark.createDataFrame(row, "batch BIGINT, new_ids BIGINT, infected_ids BIGINT")
-         .write.mode("overwrite").parquet(f"{root}/counts/batch={int(batch_id)}"))
-
-    run_available(keys, handle, checkpoint)
+    new = key_lines(reports.select("value")).good.select("key").dropDuplicates(["key"])
+    run_available(new, lambda batch, batch_id: keep(batch.agg(F.count("*").alias("new_ids")).where("new_ids > 0"), root, "counts", batch_id), checkpoint)
     return distinct_count_result(spark, root)
 
 
 def distinct_count_result(spark: SparkSession, root: str) -> DataFrame:
     """One row: the running distinct count after the last batch (0 before any)."""
-    if not path_exists(spark, f"{root}/counts"):
-        return spark.createDataFrame([(0,)], "infected_ids BIGINT")
-    return (spark.read.parquet(f"{root}/counts")
-            .agg(F.coalesce(F.sum("new_ids"), F.lit(0)).cast("bigint").alias("infected_ids")))
-
-
-# ---------------------------------------------------------------------------------
-# Reports: registry of first and last report per person
-
-
-def stream_registry(spark: SparkSession, reports: DataFrame, root: str, checkpoint: str,
-                    buckets: int = DEFAULT_BUCKETS, rollup_every: int = ROLLUP_EVERY) -> DataFrame:
-    """Merge report batches into a registry: per id first/last report time and count."""
-    def combine(history: DataFrame) -> DataFrame:
-        return (history.groupBy("id")
-                .agg(F.min("first_reported_at").alias("first_reported_at"),
-                     F.max("last_reported_at").alias("last_reported_at"),
-                     F.sum("reports").cast("bigint").alias("reports")))
-
-    def merge(history: DataFrame, touched: list[int]) -> DataFrame:
-        return combine(history)
-
-    table = BucketedTable(spark, root, key="id", buckets=buckets, compact=combine, rollup_every=rollup_every)
+    return kept(spark, root, "counts", "new_ids BIGINT").agg(F.coalesce(F.sum("new_ids"), F.lit(0)).alias("infected_ids"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(classify_lines(batch)) as classified:
-            split = split_keyed(classified, source="infected_lines", keep=("reported_at",))
-            delta = (split.good.groupBy(F.col("key").alias("id"))
-                     .agg(F.min("reported_at").alias("first_reported_at"),
-                          F.max("reported_at").alias("last_reported_at"),
-                          F.count(F.lit(1)).alias("reports")))
-            _quarantine(split.quarantine, root, batch_id)
-            table.apply(delta, batch_id, merge)
 
-    run_available(reports.select("value", "reported_at"), handle, checkpoint)
+def stream_registry(spark: SparkSession, reports: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """Merge reports into a registry: per id its first and last report time and the number of reports."""
+    entries = (_good_reports(reports, root, checkpoint).groupBy(F.col("key").alias("id"))
+               .agg(F.min("reported_at").alias("first_reported_at"), F.max("reported_at").alias("last_reported_at"), F.count("*").alias("reports")))
+    _keep_all(entries, root, "registry", checkpoint, "update")
     return registry_result(spark, root)
 
 
 def registry_result(spark: SparkSession, root: str) -> DataFrame:
     """The registry rows: id, first_reported_at, last_reported_at, reports."""
-    return BucketedTable(spark, root, key="id").read().select(
-        "id", "first_reported_at", "last_reported_at", "reports")
+    return latest(kept(spark, root, "registry", REGISTRY_DDL), "id")
 
 
-# ---------------------------------------------------------------------------------
-# Reports: keep the flagged people file current
+def stream_flag(spark: SparkSession, people: DataFrame, reports: DataFrame, root: str, checkpoint: str) -> DataFrame:
+    """The people lines flagged by all reports so far.
 
-
-def stream_flag(spark: SparkSession, people: DataFrame, reports: DataFrame, root: str, checkpoint: str,
-                buckets: int = DEFAULT_BUCKETS, rollup_every: int = ROLLUP_EVERY) -> DataFrame:
-    """Keep ``<root>/table`` equal to the people lines flagged by all reports so far.
-
-    The people lines are keyed and bucketed once; after that each batch rebuilds only
-    the buckets holding ids it reported, reading just those people buckets.
+    The people lines are keyed and written once. A batch then writes only the ids that no
+    batch before it reported; the flag says whether an id is among them.
     """
-    table = BucketedTable(spark, root, key="key", buckets=buckets, compact=lambda h: h.select("key").distinct(),
-                          rollup_every=rollup_every)
-    people_path = f"{root}/_people"
-    if not path_exists(spark, f"{root}/_ready/_SUCCESS"):
-        p = key_lines(people.select("value"), source="people_lines")
-        (p.good.withColumn(BUCKET, bucket_of(F.col("key"), buckets))
-         .write.mode("overwrite").partitionBy(BUCKET).parquet(people_path))
-        _quarantine(p.quarantine, root, -1)
-        start = spark.read.parquet(people_path).select(
-            "key", F.concat(F.col("line"), F.lit(",no")).alias("value"))
-        table.replace_buckets(start, list(range(buckets)))
-        spark.createDataFrame([(1,)], "ready INT").write.mode("overwrite").parquet(f"{root}/_ready")
-
-    def merge(history: DataFrame, touched: list[int]) -> DataFrame:
-        ppl = spark.read.parquet(people_path).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
-        flagged = flag_membership(ppl, history, on="key", name="flag", member_key="key")
-        return flagged.select("key", F.concat(F.col("line"), F.lit(","), F.col("flag")).alias("value"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(classify_lines(batch)) as classified:
-            split = split_keyed(classified, source="infected_lines", keep=("reported_at",))
-            _quarantine(split.quarantine, root, batch_id)
-            table.apply(split.good.select("key").distinct(), batch_id, merge)
-
-    run_available(reports.select("value", "reported_at"), handle, checkpoint)
+    if not path_exists(spark, f"{root}/people/_SUCCESS"):
+        keyed = key_lines(people.select("value"), source="people_lines")
+        keep(keyed.quarantine, root, "_quarantine", -1)
+        keyed.good.write.mode("overwrite").parquet(f"{root}/people")
+    _keep_all(_good_reports(reports, root, checkpoint).select("key").dropDuplicates(["key"]), root, "reported", checkpoint)
     return flagged_result(spark, root)
 
 
 def flagged_result(spark: SparkSession, root: str) -> DataFrame:
-    """The current flagged people lines."""
-    return BucketedTable(spark, root, key="key").read().select("value")
+    """The people lines with the flags of the last batch."""
+    people = spark.read.schema("key BIGINT, line STRING").parquet(f"{root}/people")
+    flagged = flag_membership(people, kept(spark, root, "reported", "key BIGINT"), on="key", name="flag")
+    return flagged.select(F.concat("line", F.lit(","), "flag").alias("value"))
+
+
+def _stream_clean(rows: DataFrame, check: Callable[[DataFrame], DataFrame], root: str, checkpoint: str, key: str, schema: str, source: str) -> DataFrame:
+    """Merge rows into a clean table, unique on the key; see ``clean_result``.
+
+    One stream checks the rows and keeps the valid ones as they came, so that all rows of a
+    conflict can be shown. Another reads these and has the least and the greatest record of each
+    key in its state: they differ once the key has a conflict.
+    """
+    spark = rows.sparkSession
+
+    def set_aside(batch: DataFrame, batch_id: int) -> None:
+        with computed_once(check(batch)) as checked:
+            keep(checked.where("reason is null").drop("reason"), root, "valid", batch_id)
+            keep(checked.where("reason is not null").withColumn("source", F.lit(source)), root, "_quarantine", batch_id)
+
+    run_available(rows, set_aside, f"{checkpoint}/rows")
+    if path_exists(spark, f"{root}/valid"):
+        record = F.struct(*[c.split()[0] for c in schema.split(", ")])
+        valid = line_stream(spark, f"{root}/valid", schema, files_per_batch=VALID_FILES)
+        _keep_all(valid.groupBy(key).agg(F.min(record).alias("least"), F.max(record).alias("greatest")), root, "records", checkpoint, "update")
+    return clean_result(spark, root, key, schema)
 
 
-# ---------------------------------------------------------------------------------
-# Clean tables fed by streams
+def _records(spark: SparkSession, root: str, key: str, schema: str) -> DataFrame:
+    fields = ", ".join(f"{c.split()[0]}: {c.split()[1]}" for c in schema.split(", "))
+    return latest(kept(spark, root, "records", f"{key} BIGINT, least STRUCT<{fields}>, greatest STRUCT<{fields}>"), key)
 
 
-def _clean_merge(key: str, columns: list[str]):
-    def merge(history: DataFrame, touched: list[int]) -> DataFrame:
-        records, _ = merge_records(history, key, columns)
-        return records
-    return merge
+def clean_result(spark: SparkSession, root: str, key: str, schema: str) -> DataFrame:
+    """The clean table after the last batch: one record for each key without a conflict."""
+    return _records(spark, root, key, schema).where("least = greatest").select("least.*")
 
 
-def _conflict_rows(history: DataFrame, key: str, columns: list[str], extra: tuple[str, ...]) -> DataFrame:
-    _, conflicts = merge_records(history, key, columns)
-    return (history.join(conflicts, key, "left_semi")
-            .select(*columns, *extra, F.lit(CONFLICT).alias("reason")))
+def read_conflicts(spark: SparkSession, root: str, key: str, schema: str) -> DataFrame:
+    """All rows of keys that came with different records, with the reason and their batch."""
+    conflicts = _records(spark, root, key, schema).where("least <> greatest").select(key)
+    return spark.read.option("mergeSchema", True).parquet(f"{root}/valid").join(conflicts, key, "left_semi").withColumn("reason", F.lit(CONFLICT))
 
 
-def stream_clean_people(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str,
-                        buckets: int = DEFAULT_BUCKETS, rollup_every: int = ROLLUP_EVERY) -> DataFrame:
+def stream_clean_people(spark: SparkSession, lines: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Ingest people lines into the clean people table, batch by batch.
 
-    A later line that makes an id conflict removes the id's row from the table and
-    sends all its lines to ``<root>/conflicts``.
+    A later line that makes an id conflict takes the id's row out of the table;
+    ``read_conflicts`` has all its lines.
     """
-    cols = list(PEOPLE_COLUMNS)
-    table = BucketedTable(spark, root, key="id", buckets=buckets, compact=lambda h: h.distinct(),
-                          rollup_every=rollup_every)
-    conflicts = BucketedTable(spark, f"{root}/conflicts", key="id", buckets=buckets)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(check_people(batch.select("value"))) as checked:
-            _quarantine(checked.where(F.col("reason").isNotNull())
-                        .select(F.lit("people_lines").alias("source"), "reason", "value"), root, batch_id)
-            delta = checked.where(F.col("reason").isNull()).select(*cols, "value").distinct()
-            touched = table.apply(delta, batch_id, _clean_merge("id", cols))
-        if touched:
-            history = table.merged_history(touched, batch_id)
-            conflicts.replace_buckets(_conflict_rows(history, "id", cols, ("value",)), touched)
-
-    run_available(lines.select("value"), handle, checkpoint)
-    return table.read().select(*cols)
-
-
-def stream_clean_purchases(spark: SparkSession, purchases: DataFrame, customers: DataFrame, root: str,
-                           checkpoint: str, buckets: int = DEFAULT_BUCKETS,
-                           rollup_every: int = ROLLUP_EVERY) -> DataFrame:
+    return _stream_clean(lines.select("value"), check_people, root, checkpoint, "id", PEOPLE_DDL, "people_lines")
+
+
+def stream_clean_purchases(spark: SparkSession, purchases: DataFrame, customers: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Validate purchases against a fixed customers table into the clean purchases table.
 
-    Invalid and orphan rows go to the batch quarantine; a TransID that becomes a
-    conflict leaves the table and its rows go to ``<root>/conflicts``. A row sent
-    again in a later batch merges with its earlier copy.
+    Invalid and orphan rows go to the batch quarantine; a TransID that becomes a conflict leaves
+    the table. A row sent again in a later batch merges with its earlier copy.
     """
-    cols = list(PURCHASE_COLUMNS)
-    table = BucketedTable(spark, root, key="TransID", buckets=buckets, compact=lambda h: h.distinct(),
-                          rollup_every=rollup_every)
-    conflicts = BucketedTable(spark, f"{root}/conflicts", key="TransID", buckets=buckets)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        with computed_once(check_purchases(batch.select(*cols), customers)) as checked:
-            _quarantine(checked.where(F.col("reason").isNotNull()), root, batch_id)
-            delta = checked.where(F.col("reason").isNull()).select(*cols).distinct()
-            touched = table.apply(delta, batch_id, _clean_merge("TransID", cols))
-        if touched:
-            history = table.merged_history(touched, batch_id)
-            conflicts.replace_buckets(_conflict_rows(history, "TransID", cols, ()), touched)
-
-    run_available(purchases.select(*cols), handle, checkpoint)
-    return table.read().select(*cols)
+    return _stream_clean(purchases, lambda batch: check_purchases(batch, customers), root, checkpoint, "TransID", PURCHASES_DDL, "purchases")

@@ -18,7 +18,7 @@ from tablesynth.plans.lines import load_people_lines
 from tablesynth.plans.population import population_build_job
 from tablesynth.sources.files import write_delimited
 from tablesynth.streaming.hours import DELIVERIES_DDL, reports_by_hour, stream_reports_by_hour
-from tablesynth.streaming.merge import line_stream
+from tablesynth.streaming.changes import line_stream
 
 
 def test_rows_are_numbered_and_added_up_in_order(spark):

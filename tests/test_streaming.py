@@ -3,15 +3,16 @@
 import datetime as dt
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
+from tablesynth.operators.records import PEOPLE_DDL
 from tablesynth.operators.validation import clean_people, clean_purchases
 from tablesynth.plans.lines import flag_people, infected_count
 from tablesynth.sources.storage import new_output_folder
 from tablesynth.streaming.jobs import (
     PEOPLE_LINES_DDL,
     REPORT_LINES_DDL,
+    read_conflicts,
     read_quarantine,
     stream_clean_people,
     stream_clean_purchases,
@@ -19,7 +20,7 @@ from tablesynth.streaming.jobs import (
     stream_flag,
     stream_registry,
 )
-from tablesynth.streaming.merge import BucketedTable, line_stream
+from tablesynth.streaming.changes import line_stream
 
 T0 = dt.datetime(2026, 3, 1)
 
@@ -51,10 +52,9 @@ def test_stream_flag_and_count_across_restarts(spark):
     src, root, cp = base + "/src", base + "/out", base + "/cp"
     people = spark.createDataFrame([(v,) for v in PEOPLE], PEOPLE_LINES_DDL)
     drop_files(spark, src, BATCHES[:2])
-    stream_flag(spark, people, line_stream(spark, src, REPORT_LINES_DDL), root, cp, buckets=4, rollup_every=2)
+    stream_flag(spark, people, line_stream(spark, src, REPORT_LINES_DDL), root, cp)
     drop_files(spark, src, BATCHES[2:])
-    got = stream_flag(spark, people, line_stream(spark, src, REPORT_LINES_DDL), root, cp, buckets=4,
-                      rollup_every=2)
+    got = stream_flag(spark, people, line_stream(spark, src, REPORT_LINES_DDL), root, cp)
     everything = reports(spark, [x for b in BATCHES for x in b])
     assert rows(got) == rows(flag_people(people, everything).flagged)
     assert rows(read_quarantine(spark, root).select("value", F.col("batch") < 0)) == {("bad", True): 1, ("junk", False): 1}
@@ -69,29 +69,29 @@ def test_registry_merges_late_rows(spark):
     base = new_output_folder(spark, "registry_test")
     src = base + "/src"
     drop_files(spark, src, BATCHES[:1])
-    stream_registry(spark, line_stream(spark, src, REPORT_LINES_DDL), base + "/out", base + "/cp", buckets=4,
-                    rollup_every=2)
+    stream_registry(spark, line_stream(spark, src, REPORT_LINES_DDL), base + "/out", base + "/cp")
     drop_files(spark, src, BATCHES[1:])
-    got = stream_registry(spark, line_stream(spark, src, REPORT_LINES_DDL), base + "/out", base + "/cp", buckets=4,
-                          rollup_every=2)
+    got = stream_registry(spark, line_stream(spark, src, REPORT_LINES_DDL), base + "/out", base + "/cp")
     reg = {r.id: r for r in got.collect()}
     assert set(reg) == {5, 7, 9, 12}
     assert reg[5].reports == 3 and reg[5].first_reported_at == T0 and reg[5].last_reported_at == T0 + dt.timedelta(hours=3)
     assert reg[7].reports == 2
 
 
-def test_replayed_batch_is_not_counted_twice(spark):
-    root = new_output_folder(spark, "replay_test")
-    table = BucketedTable(spark, root, key="id", buckets=4)
-    delta = spark.createDataFrame([(1, 2), (2, 1)], "id BIGINT, n BIGINT")
-
-    def merge(history, touched):
-        return history.groupBy("id").agg(F.sum("n").alias("n"))
-
-    table.apply(delta, 0, merge)
-    table.apply(delta, 1, merge)
-    table.apply(delta, 1, merge)
-    assert {r.id: r.n for r in table.read().collect()} == {1: 4, 2: 2}
+def test_a_batch_writes_what_it_changed_and_a_replay_replaces_it(spark):
+    base = new_output_folder(spark, "changes_test")
+    src, root = base + "/src", base + "/out"
+    run = lambda cp: stream_registry(spark, line_stream(spark, src, REPORT_LINES_DDL), root, base + cp)
+    drop_files(spark, src, BATCHES[:1])
+    before = rows(run("/cp"))
+    # Made up for the test: a file of blank lines, and one that names person 9 again.
+    drop_files(spark, src, [[("", 9)], [("9,b", 7)]])
+    after = run("/cp")
+    written = spark.read.parquet(root + "/registry").groupBy("batch").agg(F.sort_array(F.collect_list("id"))).collect()
+    assert {r[0]: r[1] for r in written} == {0: [5, 9], 2: [9]}
+    assert {r.id: r.reports for r in after.collect()} == {5: 2, 9: 2} and len(before) == 2
+    # Without its progress the stream runs all batches again, over the same folders.
+    assert rows(run("/other_cp")) == rows(after)
 
 
 def test_stream_people_conflict_appears_later(spark):
@@ -104,11 +104,13 @@ def test_stream_people_conflict_appears_later(spark):
               ["2,11,20,30,Female", "4,5,5,20,Female"]]
     for c in chunks:
         spark.createDataFrame([(v,) for v in c], PEOPLE_LINES_DDL).coalesce(1).write.mode("append").parquet(src)
-    got = stream_clean_people(spark, line_stream(spark, src, PEOPLE_LINES_DDL), base + "/out", base + "/cp",
-                              buckets=4, rollup_every=2)
+    got = stream_clean_people(spark, line_stream(spark, src, PEOPLE_LINES_DDL), base + "/out", base + "/cp")
     everything = spark.createDataFrame([(v,) for c in chunks for v in c], PEOPLE_LINES_DDL)
     assert rows(got) == rows(clean_people(everything).good)
     assert sorted(r.id for r in got.collect()) == [1, 4]
+    conflicts = read_conflicts(spark, base + "/out", "id", PEOPLE_DDL).collect()
+    assert {(r.value, r.batch) for r in conflicts} == {("2,10,20,30,female", 0), ("2,11,20,30,Female", 2)}
+    assert {r.value for r in read_quarantine(spark, base + "/out").collect()} == {"bad line", "3,1,1,99,Male"}
 
 
 def test_stream_purchases_match_batch(spark):
@@ -125,63 +127,15 @@ def test_stream_purchases_match_batch(spark):
          .select("TransID", "CustID", F.col("TransTotal").cast("decimal(6,2)"), "TransNumItems", "TransDesc")
          .coalesce(1).write.mode("append").parquet(src))
     customers = spark.createDataFrame([(7,), (8,)], "ID BIGINT")
-    got = stream_clean_purchases(spark, line_stream(spark, src, schema), customers, base + "/out", base + "/cp",
-                                 buckets=4, rollup_every=2)
+    got = stream_clean_purchases(spark, line_stream(spark, src, schema), customers, base + "/out", base + "/cp")
     everything = spark.read.parquet(src)
     assert rows(got) == rows(clean_purchases(everything, customers).good)
     assert [r.TransID for r in got.collect()] == [1]
 
 
-def _summed(history):
-    return history.groupBy("id").agg(F.sum("n").alias("n"))
-
-
-def test_compacted_history_gives_the_same_table(spark):
-    plain = BucketedTable(spark, new_output_folder(spark, "plain_test"), key="id", buckets=3)
-    rolled = BucketedTable(spark, new_output_folder(spark, "rolled_test"), key="id", buckets=3, compact=_summed,
-                           rollup_every=2)
-    for batch in range(5):
-        delta = spark.createDataFrame([(i, batch + 1) for i in range(batch, batch + 4)], "id BIGINT, n BIGINT")
-        for table in (plain, rolled):
-            table.apply(delta, batch, lambda h, touched: _summed(h))
-    assert rows(plain.read()) == rows(rolled.read())
-    # Batch 3 rolled up ids 0..6; the history of batch 4 is that rollup plus its own delta.
-    assert rolled.history([0, 1, 2], 4).count() == 7 + 4
-    read = rolled.history([0, 1, 2], 4).inputFiles()
-    assert read and all(("/_rollups/" in f and "/batch=3/" in f) or ("/_deltas/" in f and "/batch=4/" in f)
-                        for f in read)
-    assert plain.history([0, 1, 2], 4).count() == 20
-
-
-def test_replayed_batch_with_rollups_is_not_counted_twice(spark):
-    table = BucketedTable(spark, new_output_folder(spark, "replay_rollup_test"), key="id", buckets=4,
-                          compact=_summed, rollup_every=2)
-    delta = spark.createDataFrame([(1, 2), (2, 1)], "id BIGINT, n BIGINT")
-    table.apply(delta, 0, lambda h, touched: _summed(h))
-    table.apply(delta, 1, lambda h, touched: _summed(h))
-    table.apply(delta, 1, lambda h, touched: _summed(h))
-    table.apply(delta, 2, lambda h, touched: _summed(h))
-    assert {r.id: r.n for r in table.read().collect()} == {1: 6, 2: 3}
-
-
-def test_history_of_untouched_buckets_is_an_error_and_listing_finds_folders(spark):
-    from tablesynth.streaming.merge import matching_paths
-
-    table = BucketedTable(spark, new_output_folder(spark, "untouched_test"), key="id", buckets=8,
-                          compact=_summed, rollup_every=2)
-    delta = spark.createDataFrame([(1, 1)], "id BIGINT, n BIGINT")
-    touched = table.apply(delta, 0, lambda h, t: _summed(h))
-    assert len(touched) == 1
-    assert len(matching_paths(spark, f"{table.deltas_path}/bucket=*/batch=0")) == 1
-    assert matching_paths(spark, f"{table.deltas_path}/bucket=*/batch=7") == []
-    untouched = [b for b in range(8) if b not in touched]
-    with pytest.raises(ValueError):
-        table.history(untouched, 0)
-
-
 def test_stream_of_bad_lines_gives_an_empty_registry(spark):
     base = new_output_folder(spark, "bad_lines_test")
     # Made up for the test: no line has an id.
     spark.sql("SELECT 'unknown' AS value, TIMESTAMP_NTZ '2026-03-01 00:00:00' AS reported_at").write.parquet(base + "/in")
-    got = stream_registry(spark, line_stream(spark, base + "/in", REPORT_LINES_DDL), base + "/out", base + "/cp", buckets=4)
+    got = stream_registry(spark, line_stream(spark, base + "/in", REPORT_LINES_DDL), base + "/out", base + "/cp")
     assert got.count() == 0 and "id" in got.columns
