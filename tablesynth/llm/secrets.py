@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,14 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 #: Characters in a window.
 WINDOW = 20
-#: Runs of characters that keys are made of; those that are hexadecimal have a class of their own.
+#: Runs of characters that keys are made of.
 CANDIDATES = r"[A-Za-z0-9+/_=-]{20,}"
-HEXADECIMAL = r"^[0-9A-Fa-f]+$"
-#: Bits a character from which a window is suspicious, for hexadecimal and for other runs.
-HEX_BITS, OTHER_BITS = 2.9, 3.8
+#: Character classes of runs, the first that fits, and the bits a character from which a window is
+#: suspicious: hexadecimal, digits with letters of one case, with both cases, and with signs. A
+#: window of a random key over the class's characters has more in 19 of 20 cases, or 9 of 10 for the last.
+CLASSES = ((r"^[0-9A-Fa-f]+$", 2.9), (r"^([0-9a-z]+|[0-9A-Z]+)$", 3.5), (r"^[0-9A-Za-z]+$", 3.7), (r"", 3.8))
+#: The codes of candidates' characters, of which counts are kept: from + to z.
+FIRST_CODE, CODES = ord("+"), ord("z") - ord("+") + 1
 #: Harmless runs: without digits (words, names, paths), numbers, dates and versions, UUIDs, placeholders.
 ALLOWED = r"(?i)^[^0-9]*$|^[0-9+/_=-]*$|^[0-9a-f]{8}-([0-9a-f]{4}-){3}[0-9a-f]{12}$|example|sample|placeholder|changeme|x{6}|0123456789|abcdefgh"
 
@@ -58,34 +62,34 @@ def entropy_range(run: Column) -> Column:
     """(first, last) window ends within a run at which its entropy is above the limit; last is 0 without any.
 
     Entropy is log2(WINDOW) - sum(n * log2(n)) / WINDOW over the counts n of the window's
-    characters. A step changes the counts of the character that enters and of the one that
-    leaves, so only their terms change. Terms are whole numbers of 2**-20 bits: the sum
-    stays exact however long the run is.
+    characters. The counts are kept from step to step. A step changes those of the character that
+    enters and of the one that leaves, so only their terms change. Terms are whole numbers of
+    2**-20 bits: the sum stays exact however long the run is.
     """
     terms = [round(n * math.log2(n) * 2**20) if n else 0 for n in range(WINDOW + 1)]
     gain = F.array(*[F.lit(b - a).cast("long") for a, b in zip(terms, terms[1:])])
     most = lambda bits: F.lit(int((math.log2(WINDOW) - bits) * WINDOW * 2**20)).cast("long")
-    limit = F.when(run.rlike(HEXADECIMAL), most(HEX_BITS)).otherwise(most(OTHER_BITS))
+    limit = reduce(lambda rest, known: F.when(run.rlike(known[0]), most(known[1])).otherwise(rest), reversed(CLASSES[:-1]), most(CLASSES[-1][1]))
 
-    def over(chars: Column) -> Column:
+    def over(codes: Column) -> Column:
         def step(a: Column, i: Column) -> Column:
-            # i counts from 0; shared is what the window had before and still has.
-            shared = F.slice(chars, F.greatest(i - (WINDOW - 2), F.lit(1)), F.least(i, F.lit(WINDOW - 1)))
-            count = lambda c: F.size(shared) - F.size(F.array_remove(shared, c))
-            enters = F.get(gain, count(F.get(chars, i)))
-            leaves = F.when(i >= WINDOW, F.get(gain, count(F.get(chars, i - WINDOW)))).otherwise(F.lit(0).cast("long"))
-            total = a["sum"] + enters - leaves
+            enters, leaves = F.get(codes, i), F.when(i >= WINDOW, F.get(codes, i - WINDOW)).otherwise(-1)
+            lost = F.when(leaves >= 0, F.get(gain, F.get(a["counts"], leaves) - 1)).otherwise(F.lit(0).cast("long"))
+            won = F.get(gain, F.get(a["counts"], enters) - (enters == leaves).cast("int"))
+            total = a["sum"] + won - lost
             hot = (i >= WINDOW - 1) & (total <= a["limit"])
             return F.struct(
+                F.transform(a["counts"], lambda n, code: n + (code == enters).cast("int") - (code == leaves).cast("int")).alias("counts"),
                 total.alias("sum"), a["limit"].alias("limit"),
                 F.when(hot & (a["last"] == 0), i + 1).otherwise(a["first"]).alias("first"),
                 F.when(hot, i + 1).otherwise(a["last"]).alias("last"),
             )
 
-        zero = F.struct(F.lit(0).cast("long").alias("sum"), limit.alias("limit"), F.lit(0).alias("first"), F.lit(0).alias("last"))
-        return F.aggregate(F.sequence(F.lit(0), F.size(chars) - 1), zero, step)
+        zero = F.struct(F.array_repeat(F.lit(0), CODES).alias("counts"), F.lit(0).cast("long").alias("sum"), limit.alias("limit"), F.lit(0).alias("first"), F.lit(0).alias("last"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(codes) - 1), zero, step, lambda a: F.struct(a["first"].alias("first"), a["last"].alias("last")))
 
-    return F.transform(F.array(F.split(run, "")), over)[0]
+    codes = F.transform(F.split(run, ""), lambda c: F.ascii(c) - FIRST_CODE)
+    return F.transform(F.array(codes), over)[0]
 
 
 def entropy_spans(text: Column) -> Column:
@@ -100,15 +104,16 @@ def entropy_spans(text: Column) -> Column:
     return F.when(text.rlike(CANDIDATES), F.filter(F.transform(placed, narrowed), lambda s: s["end"].isNotNull())).otherwise(none)
 
 
-def find_secrets(docs: DataFrame, text: str = "text") -> DataFrame:
+def find_secrets(docs: DataFrame, text: str = "text", name: str = "secrets") -> DataFrame:
     """All rows and columns, with secrets: spans (start, rank of the kind in KINDS, end), by start and kind.
 
-    Places are code points from 0, the end exclusive. A null or empty text has none. A
-    column named secrets is replaced.
+    Places are code points from 0, the end exclusive. A null or empty text has none. Repeated
+    rows are kept, an empty table gives an empty result, and a column of the result's name is
+    replaced.
     """
     body = F.coalesce(F.col(text), F.lit(""))
     spans = [found_spans(body, ASSIGN, 0, lambda value: F.char_length(value) >= 6, 2), found_spans(body, ACCESS, 1), found_spans(body, HEX, 2), entropy_spans(body)]
-    return docs.withColumn("secrets", F.array_sort(F.concat(*spans)))
+    return docs.withColumn(name, F.array_sort(F.concat(*spans)))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]", text: str = "text") -> DataFrame:
@@ -121,9 +126,9 @@ def mask_secrets(docs: DataFrame, mask: str = "[secret]", text: str = "text") ->
     def end(a: Column) -> Column:
         return F.concat(a["text"], F.substring(F.col(text), (a["upto"] + 1).cast("int"), F.char_length(text)))
 
-    found = find_secrets(docs, text)
-    masked = F.aggregate("secrets", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("upto")), step, end)
-    return found.withColumn(text, F.when(F.size("secrets") > 0, masked).otherwise(F.col(text))).select(docs.columns)
+    found = find_secrets(docs, text, "_secrets")
+    masked = F.aggregate("_secrets", F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("upto")), step, end)
+    return found.withColumn(text, F.when(F.size("_secrets") > 0, masked).otherwise(F.col(text))).select(docs.columns)
 
 
 def documents_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
