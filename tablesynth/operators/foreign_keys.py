@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tablesynth.functions.draws import keyed_hash, new_seed
 from tablesynth.operators.membership import flag_membership
 from tablesynth.operators.sampling import build_row_index, lookup_rows
+from tablesynth.sources.storage import written
 
 
 class NoParentsError(ValueError):
@@ -57,22 +58,14 @@ def reassign_orphans(child: DataFrame, parent: DataFrame, child_key: str, fk: st
                      buckets: int | None = None) -> DataFrame:
     """Gives every orphan child (``fk`` null or matching no parent key) a drawn parent key.
 
-    Other children keep ``fk`` exactly. One pass over the children: the membership
-    flag and the draw are two joins of the same rows, with no union or rescan.
-    Orphans with no parents raise ``NoParentsError``.
+    Other children keep ``fk`` exactly. Only the orphans are sent to the draw's join; they are
+    told apart by one join of the keys. Orphans with no parents raise ``NoParentsError``.
     """
     seed = new_seed() if seed is None else seed
-    tag = tag or fk
-    flagged = flag_membership(child, parent, on=fk, name="__orphan", member_key=parent_key,
-                              yes="n", no="y")
-    index = build_row_index(parent.select(parent_key), [parent_key], seed, buckets=buckets)
-    orphan = F.col("__orphan") == "y"
-    if index.total == 0:
-        if flagged.where(orphan).isEmpty():
-            return child
-        raise NoParentsError(f"cannot repair {fk}: orphans exist and the parent table has no rows")
-    pos = F.when(orphan, _draw_position(seed, tag, child_key, index.total))
-    drawn = lookup_rows(flagged, pos, index)
-    value = F.when(orphan, F.col("__drawn_" + parent_key)).otherwise(F.col(fk))
-    return drawn.select(*[value.cast(child.schema[fk].dataType).alias(c) if c == fk else F.col(c)
-                          for c in child.columns])
+    flagged = written(flag_membership(child, parent, on=fk, name="__orphan", member_key=parent_key, yes="n", no="y"), "flagged")
+    orphans = flagged.where(F.col("__orphan") == "y").drop("__orphan")
+    kept = flagged.where(F.col("__orphan") == "n").drop("__orphan")
+    if orphans.isEmpty():
+        return kept
+    given = assign_foreign_key(orphans, parent, child_key, parent_key, fk, seed, tag, buckets)
+    return kept.union(given.withColumn(fk, F.col(fk).cast(child.schema[fk].dataType)))
