@@ -1,10 +1,12 @@
 """Score texts with a class-based bigram model.
 
-The most frequent words are put into classes by exchange: each word moves to the class where
-the corpus is most probable, until few move. A word's probability is that of its class after
-the class before it, times its share of the class. All other words form one class. Word
-counts cover the whole corpus: those of frequent words go to the tasks, in a list of bounded
-length; rarer words meet their counts in a join.
+Words are put into classes by exchange: each word moves to the class where the corpus is most
+probable. The most frequent words move one by one, until few do. Then all others that occur a
+few times move at once, in a few passes over the corpus: Spark counts the classes before and
+after each word, and the driver keeps only the table of classes. A word's probability is that
+of its class after the class before it, times its share of the class. The rarest words form one
+class. Word counts cover the whole corpus: those of frequent words go to the tasks, in a list of
+bounded length; rarer words meet their counts in a join.
 """
 
 from __future__ import annotations
@@ -19,8 +21,10 @@ from pyspark.sql import functions as F
 from tablesynth.llm.texts import SPACED, Words, find_words, lists, map_texts, send_package, slices
 from tablesynth.sources.storage import written
 
-#: Words that are put into classes, and the number of classes.
-CLASSED_WORDS, CLASSES = 1_000, 48
+#: Words that move one by one, and the number of classes.
+FIRST_WORDS, CLASSES = 1_000, 48
+#: How often a word must occur to have a class, and passes in which all such words move.
+LEAST_COUNT, MOVES = 3, 2
 #: Words whose counts go to every task, at 12 bytes each.
 LISTED_WORDS = 400_000
 PASSES = 8
@@ -109,6 +113,57 @@ def exchange_classes(pairs: np.ndarray, fixed: int) -> np.ndarray:
     return of
 
 
+def class_steps(grid: np.ndarray, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """log10 of each class's share after each class, and of its smoothed count; kinds: distinct words by class."""
+    sizes = grid.sum(0) + ADDED * kinds
+    return np.log10((grid + ADDED) / (grid.sum(1, keepdims=True) + ADDED * len(grid))), np.log10(np.maximum(sizes, ADDED))
+
+
+def move_words(docs: DataFrame, text: str, listed: np.ndarray, classes: np.ndarray, free: np.ndarray, steps: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The classes after each free word has moved to where the classes before and after it make it most probable."""
+    n, shards = len(steps), 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A neighbour's worth for each class that the word could have: first of those before it, then of those after.
+    worth = np.vstack([steps[:, :CLASSES] - sizes[:CLASSES], steps[:CLASSES].T])
+    shared = docs.sparkSession.sparkContext.broadcast((listed, classes, free))
+
+    def count(rows, data, offsets):
+        listed, classes, free = shared.value
+        place = places(with_ends(find_words(data, offsets, SPACED))[0], listed, -1)
+        kind = np.append(classes, n - 1)[place]
+        moves = np.append(free, False)[place]
+        before, after = np.append(CLASSES, kind[:-1]), np.append(kind[1:], CLASSES)
+        keys, counts = np.unique(np.concatenate([(place * 2 * n + before)[moves], (place * 2 * n + n + after)[moves]]), return_counts=True)
+        return {"word": keys // (2 * n), "neighbour": keys % (2 * n), "count": counts}
+
+    def choose(table: pa.Table) -> pa.Table:
+        words, at = np.unique(table.column("word").to_numpy(), return_inverse=True)
+        sums = np.zeros((len(words), 2 * n))
+        np.add.at(sums, (at, table.column("neighbour").to_numpy()), table.column("count").to_numpy())
+        return pa.table({"word": words, "class": np.argmax(sums @ worth, axis=1)})
+
+    found = map_texts(docs, text, {}, count, "word long, neighbour long, count long").groupBy("word", "neighbour").agg(F.sum("count").alias("count"))
+    moved = found.groupBy(F.col("word") % shards).applyInArrow(choose, "word long, class long").toArrow()
+    classes = classes.copy()
+    classes[moved.column("word").to_numpy()] = moved.column("class").to_numpy()
+    return classes
+
+
+def class_pairs(docs: DataFrame, text: str, listed: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """How often each class follows each; a text begins after an end."""
+    n, shared = CLASSES + 2, docs.sparkSession.sparkContext.broadcast((listed, classes))
+
+    def count(rows, data, offsets):
+        listed, classes = shared.value
+        kind = np.append(classes, n - 1)[places(with_ends(find_words(data, offsets, SPACED))[0], listed, -1)]
+        total = np.bincount(np.append(CLASSES, kind[:-1]) * n + kind, minlength=n * n)
+        return {"pair": np.flatnonzero(total), "count": total[total > 0]}
+
+    found = map_texts(docs, text, {}, count, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
+    out = np.zeros(n * n)
+    out[found.column("pair").to_numpy()] = found.column("count").to_numpy()
+    return out.reshape(n, n)
+
+
 @dataclass
 class ClassModel:
     listed: np.ndarray  # sorted hashes of the listed words
@@ -126,7 +181,7 @@ def fit(docs: DataFrame, text: str) -> tuple[ClassModel, DataFrame]:
     tokens, distinct = (int(x or 0) for x in counted.agg(F.sum("count"), F.count("*")).first())
     top = counted.orderBy(F.desc("count"), "word").limit(LISTED_WORDS).toArrow()
     words, counts = top.column("word").to_numpy().view(np.uint64), top.column("count").to_numpy()
-    classed = np.sort(np.append(words[:CLASSED_WORDS][words[:CLASSED_WORDS] != END], END))
+    classed = np.sort(np.append(words[:FIRST_WORDS][words[:FIRST_WORDS] != END], END))
     pairs = pair_counts(docs, text, classed)
     # The end and all other words have classes of their own, so they stand last.
     order = np.append(np.flatnonzero(classed != END), [places(np.array([END]), classed, 0)[0], len(classed)])
@@ -135,14 +190,20 @@ def fit(docs: DataFrame, text: str) -> tuple[ClassModel, DataFrame]:
     word_class[order] = of
     member = np.eye(CLASSES + 2)[word_class]
     grid = member.T @ pairs @ member
-    steps = np.log10((grid + ADDED) / (grid.sum(1, keepdims=True) + ADDED * len(grid)))
-    kinds = np.bincount(word_class[:-1], minlength=CLASSES + 2).astype(float)
-    kinds[-1] = max(distinct - len(classed), 0) + 1  # one for words that the corpus lacks
-    sizes = grid.sum(0) + ADDED * kinds
-    sizes[-2] = grid.sum(0)[-2] + ADDED
     by_word = np.argsort(words)
-    listed = words[by_word]
-    return ClassModel(listed, counts[by_word], word_class[places(listed, classed, len(classed))], steps, np.log10(np.maximum(sizes, ADDED)), tokens, distinct), counted
+    listed, counts = words[by_word], counts[by_word]
+    classes = word_class[places(listed, classed, len(classed))]
+    free = (classes == CLASSES + 1) & (counts >= LEAST_COUNT)
+
+    def table() -> tuple[np.ndarray, np.ndarray]:
+        kinds = np.bincount(classes, minlength=CLASSES + 2).astype(float)
+        kinds[-2:] = 1, distinct - kinds[:-1].sum() + 1  # one more for words that the corpus lacks
+        return class_steps(grid, kinds)
+
+    for _ in range(MOVES if free.any() else 0):
+        classes = move_words(docs, text, listed, classes, free, *table())
+        grid = class_pairs(docs, text, listed, classes)
+    return ClassModel(listed, counts, classes, *table(), tokens, distinct), counted
 
 
 def score_texts(docs: DataFrame, learn: Column, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
