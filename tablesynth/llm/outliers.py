@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesynth.operators.numbering import broadcast_if_small
 from tablesynth.sources.storage import written
 
 #: ASCII white space, as a pattern.
@@ -93,17 +94,20 @@ def group_estimates(rows: DataFrame, size: int) -> DataFrame:
 
 
 def robust_estimates(vectors: DataFrame, size: int) -> DataFrame:
-    """Per group, the centre and Cholesky factor of its nearest documents, and the scale of its distances."""
+    """Per group, the centre and Cholesky factor of its nearest documents, and the scale of its distances.
+
+    Documents never move to their group's estimates: these are one row a group, sent to the documents while they are few.
+    """
     vector = [F.col(f"x{i}") for i in range(size)]
-    middle = vectors.groupBy("group").agg(*[F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in range(size)])
+    middle = broadcast_if_small(vectors.groupBy("group").agg(*[F.percentile_approx(f"x{i}", 0.5, 1000).alias(f"m{i}") for i in range(size)]))
     off = vectors.join(middle, "group").select("group", *[F.abs(F.col(f"x{i}") - F.col(f"m{i}")).alias(f"x{i}") for i in range(size)])
     spread = off.groupBy("group").agg(*[(1.4826 * F.percentile_approx(f"x{i}", 0.5, 1000) + LEAST_SPREAD[i]).alias(f"l{i}{i}") for i in range(size)])
     found = middle.join(spread, "group").select("*", *[F.lit(0.0).alias(f"l{i}{k}") for i in range(size) for k in range(i)])
     for _ in range(STEPS):
-        measured = vectors.join(written(found, "estimates"), "group").select("group", *vector, squared_distance(vector, size).alias("d"))
-        within = measured.groupBy("group").agg(F.percentile_approx("d", NEAREST, 1000).alias("within"))
+        measured = vectors.join(broadcast_if_small(found), "group").select("group", *vector, squared_distance(vector, size).alias("d"))
+        within = broadcast_if_small(measured.groupBy("group").agg(F.percentile_approx("d", NEAREST, 1000).alias("within")))
         found = group_estimates(measured.join(within, "group").where("d <= within"), size)
-    found = written(found, "estimates")
+    found = broadcast_if_small(found)
     scale = vectors.join(found, "group").groupBy("group").agg((F.percentile_approx(squared_distance(vector, size), 0.5, 1000) / MEDIAN_DISTANCE).alias("scale"))
     return found.join(scale, "group").withColumn("scale", F.greatest("scale", F.lit(1.0)))
 
@@ -123,6 +127,7 @@ def flag_outliers(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", l
     passed = counted.where(~F.col("base_failed")).groupBy("lang", "source").agg(F.count("*").alias("n"))
     of_source = F.when(F.col("n") >= LEAST_DOCUMENTS, F.col("source"))
     groups = passed.select("lang", "source", F.to_json(F.struct("lang", of_source.alias("source"), (F.col("n") < LEAST_DOCUMENTS).alias("pooled"))).alias("group"))
+    groups = broadcast_if_small(groups)
     same = lambda a, b: a["lang"].eqNullSafe(b["lang"]) & a["source"].eqNullSafe(b["source"])
     grouped = counted.join(groups, same(counted, groups), "left").select(counted["*"], "group")
     vector = statistic_vector()
@@ -131,7 +136,7 @@ def flag_outliers(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", l
     estimates = robust_estimates(points.where(~F.col("base_failed")).select("group", *[f"x{i}" for i in range(size)]), size)
     estimates = estimates.where(F.col("n") >= NEAREST * LEAST_DOCUMENTS).drop("n")
     distance = F.when(~F.col("base_failed"), squared_distance([F.col(f"x{i}") for i in range(size)], size) / F.col("scale"))
-    judged = points.join(estimates, "group", "left").withColumn("distance", distance)
+    judged = points.join(broadcast_if_small(estimates), "group", "left").withColumn("distance", distance)
     kept = ~F.col("base_failed") & F.coalesce(F.col("distance") <= FAR, F.lit(True))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "distance")
 
