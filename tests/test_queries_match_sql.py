@@ -52,6 +52,7 @@ CASES = [
     (profiles.customer_spend_profile, profiles.SPEND_PROFILE_SQL),
     (exposure.infected_clusters, exposure.CLUSTERS_SQL),
     (exposure.exposure_notices, exposure.NOTICES_SQL),
+    (exposure.contact_tracing, exposure.TRACING_SQL),
     (lines.people_file_sorted, lines.SORTED_PEOPLE_SQL),
     (retail.purchases_file_sorted, retail.SORTED_PURCHASES_SQL),
     (sales.customer_abc_classes, sales.ABC_CLASSES_SQL),

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablesynth.operators.records import parse_delimited
-from tablesynth.plans.exposure import outbreak_clusters
+from tablesynth.plans import exposure
+from tablesynth.plans.exposure import outbreak_clusters, traced_contacts
 from tablesynth.plans.lines import text_sample_job
 from tablesynth.plans.regression import fit_totals
 from tablesynth.sources.files import TargetIsInputError, number_lines, read_lines, read_written_lines
@@ -52,7 +53,33 @@ def test_delimited_lines_of_any_schema(spark):
     assert sorted(r.value for r in split.quarantine.collect()) == sorted(lines[4:11])
 
 
-def test_clusters_equal_all_pairs(spark):
+def test_contacts_of_contacts_equal_a_plain_search(spark):
+    """A crowd, a long row of people, several at one point, and some just out of reach."""
+    draw = random.Random(8)
+    people = [(i, round(draw.uniform(0, 400), 2), round(draw.uniform(0, 400), 2)) for i in range(250)]
+    people += [(300 + i, 1000.0 + 20 * i, 1000.0) for i in range(9)] + [(400, 1180.01, 1000.0), (401, 1000.0, 1000.0), (402, 1000.0, 1000.0)]
+    reported = {3, 77, 140, 304, 401, 402, 999}
+    near = {i: [j for j, u, v in people if i != j and round((x - u) * 100) ** 2 + round((y - v) * 100) ** 2 <= 2000**2] for i, x, y in people}
+    want = {i: (0, i) for i in near if i in reported}
+    last = list(want)
+    while last:
+        ends = {}
+        for i in last:
+            for j in near[i]:
+                if j not in want:
+                    ends[j] = min(ends.get(j, (want[i][0] + 1, want[i][1])), (want[i][0] + 1, want[i][1]))
+        want |= ends
+        last = list(ends)
+    rows = spark.createDataFrame(people, "id long, x double, y double").select("id", F.col("x").cast("decimal(7,2)"), F.col("y").cast("decimal(7,2)"))
+    reports = spark.createDataFrame([(i,) for i in reported for _ in range(2)], "id long")
+    found = traced_contacts(rows, reports).collect()
+    assert {r.id: (r.steps, r.source_id) for r in found} == want and len(found) == len(want) and max(s for s, _ in want.values()) >= 4
+    assert traced_contacts(rows, reports.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("strips", [1, exposure.STRIPS])
+def test_clusters_equal_all_pairs(spark, monkeypatch, strips):
+    monkeypatch.setattr(exposure, "STRIPS", strips)
     draw = random.Random(5)
     people = [(i, round(draw.uniform(1, 1500), 2), round(draw.uniform(1, 1500), 2)) for i in range(230)]
     people += [(900, 5000.0, 5000.0), (901, 5100.0, 5000.0), (902, 5200.01, 5000.0), (903, 5000.0, 5000.0), (904, 5060.0, 5080.0)]
