@@ -43,27 +43,35 @@ def _not_null(cols: list[str]) -> Column:
     return cond
 
 
-def merge_records(valid: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(records, conflicting keys) from valid rows: one record per key without conflict.
+def merge_by_key(valid: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Each key once: its least record, __least, and whether all its records are the same, __same.
 
     The rows are shuffled by key once, as their least and greatest record per task.
     """
     record = F.struct(*columns)
     ends = valid.groupBy(key).agg(F.min(record).alias("__least"), F.max(record).alias("__greatest"))
-    same = F.col("__least") == F.col("__greatest")
-    return ends.where(same).select("__least.*"), ends.where(~same).select(key)
+    return ends.select(key, "__least", (F.col("__least") == F.col("__greatest")).alias("__same"))
+
+
+def merge_records(valid: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(records, conflicting keys) from valid rows: one record per key without conflict."""
+    merged = merge_by_key(valid, key, columns)
+    return merged.where("__same").select("__least.*"), merged.where("not __same").select(key)
+
+
+def unusable(checked: DataFrame, conflicts: DataFrame, key: str, columns: list[str], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Checked rows that are invalid or whose key has a conflict, with their reason."""
+    conflicted = (checked.where(F.col("reason").isNull()).join(conflicts, key, "left_semi")
+                  .select(*columns, *extra, F.lit(CONFLICT).alias("reason")))
+    return checked.where(F.col("reason").isNotNull()).select(*columns, *extra, "reason").unionByName(conflicted)
 
 
 def split_with_conflicts(checked: DataFrame, key: str, columns: list[str],
                          extra: tuple[str, ...] = ()) -> Split:
     """Checked rows (``reason`` null when valid) split into clean records, unique on
     ``key``, and a quarantine of invalid and conflicting rows with their reason."""
-    valid = checked.where(F.col("reason").isNull())
-    clean, conflicts = merge_records(valid, key, columns)
-    conflicted = (valid.join(conflicts, key, "left_semi")
-                  .select(*columns, *extra, F.lit(CONFLICT).alias("reason")))
-    rejected = checked.where(F.col("reason").isNotNull()).select(*columns, *extra, "reason")
-    return Split(clean, rejected.unionByName(conflicted))
+    clean, conflicts = merge_records(checked.where(F.col("reason").isNull()), key, columns)
+    return Split(clean, unusable(checked, conflicts, key, columns, extra))
 
 
 CUSTOMER_COLUMNS = ["ID", "Name", "Age", "CountryCode", "Salary"]

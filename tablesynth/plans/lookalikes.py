@@ -17,7 +17,7 @@ from tablesynth.functions.draws import keyed_hash, new_seed
 from tablesynth.operators.columns import id_range, with_letters
 from tablesynth.operators.numbering import broadcast_if_small, running_totals
 from tablesynth.operators.validation import (CUSTOMER_COLUMNS, PURCHASE_COLUMNS, check_customers, check_purchases,
-                                             split_with_conflicts)
+                                             merge_by_key, unusable)
 from tablesynth.plans.retail import (SEED, load_customers, load_purchases, read_customers, read_purchases,
                                      write_customers, write_purchases)
 from tablesynth.sources.files import refuse_input_target
@@ -134,18 +134,27 @@ def lookalikes(customers: DataFrame, purchases: DataFrame, seed: int | None = No
     return new, with_letters(sold, "TransDesc", 20, 50, "TransID", seed, tag="lookalike.TransDesc").select(*PURCHASE_COLUMNS)
 
 
+def learned_from(checked: DataFrame, key: str, columns: list[str], learned: list[str]) -> tuple[DataFrame, DataFrame]:
+    """(clean records, conflicting keys) of checked rows, merged once; records have their key and the learned columns."""
+    merged = merge_by_key(checked.where(F.col("reason").isNull()), key, columns)
+    merged = written(merged.select(key, *[F.col("__least")[c].alias(c) for c in learned], "__same"), "merged")
+    return merged.where("__same").drop("__same"), broadcast_if_small(merged.where("not __same").select(key))
+
+
 def lookalike_job(customers: DataFrame, purchases: DataFrame, out: str, quarantine_out: str, seed: int | None = None) -> None:
     """Write made-up customers, then purchases, as CSV, and the given rows that nothing was learned from."""
     for target in (out, quarantine_out):
         refuse_input_target(target, customers, purchases)
     with computed_once(check_customers(customers)) as checked, computed_once(check_purchases(purchases, customers)) as sold:
-        buyers, sales = split_with_conflicts(checked, "ID", CUSTOMER_COLUMNS), split_with_conflicts(sold, "TransID", PURCHASE_COLUMNS)
-        known = written(buyers.good, "buyers")
-        good, ids = written(sales.good, "sales"), known.select(F.col("ID").alias("CustID"))
-        orphans = good.join(ids, "CustID", "left_anti").select(*PURCHASE_COLUMNS, F.lit("customer in quarantine").alias("reason"))
-        buyers.quarantine.write.mode("overwrite").parquet(f"{quarantine_out}/customers")
-        sales.quarantine.unionByName(orphans).write.mode("overwrite").parquet(f"{quarantine_out}/purchases")
-    new_customers, new_purchases = lookalikes(known, written(good.join(ids, "CustID", "left_semi"), "sales"), seed)
+        buyers, unclear_buyers = learned_from(checked, "ID", CUSTOMER_COLUMNS, ["Age", "CountryCode", "Salary"])
+        sales, unclear_sales = learned_from(sold, "TransID", PURCHASE_COLUMNS, ["CustID", "TransTotal", "TransNumItems"])
+        # Few customers are in quarantine as a rule, so purchases are looked up among these and not among all others.
+        lost = broadcast_if_small(sales.select("CustID").distinct().join(buyers, F.col("CustID") == F.col("ID"), "left_anti"))
+        orphans = sold.where(F.col("reason").isNull()).join(lost, "CustID", "left_semi").join(unclear_sales, "TransID", "left_anti").select(*PURCHASE_COLUMNS).distinct()
+        unusable(checked, unclear_buyers, "ID", CUSTOMER_COLUMNS).write.mode("overwrite").parquet(f"{quarantine_out}/customers")
+        (unusable(sold, unclear_sales, "TransID", PURCHASE_COLUMNS).unionByName(orphans.withColumn("reason", F.lit("customer in quarantine")))
+         .write.mode("overwrite").parquet(f"{quarantine_out}/purchases"))
+    new_customers, new_purchases = lookalikes(buyers, written(sales.join(lost, "CustID", "left_anti"), "sales"), seed)
     write_customers(new_customers, f"{out}/customers")
     write_purchases(new_purchases, f"{out}/purchases")
 

@@ -1,6 +1,7 @@
 """Made-up customers and purchases keep what was learned from the given ones."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from table_checks import duck, tables_dir
 from tablesynth.plans import lookalikes
-from tablesynth.plans.retail import CLEAN_CUSTOMERS_SQL, CLEAN_PURCHASES_SQL
+from tablesynth.plans.retail import CLEAN_CUSTOMERS_SQL, CLEAN_PURCHASES_SQL, read_customers, read_purchases
+from tablesynth.sources.storage import shared_folder
 
 CUSTOMERS = "ID bigint, Name string, Age int, CountryCode int, Salary decimal(10,2)"
 PURCHASES = "TransID bigint, CustID bigint, TransTotal decimal(6,2), TransNumItems int, TransDesc string"
@@ -48,6 +50,24 @@ def test_files_are_like_the_clean_tables(spark, tables):
     assert_alike(new_sales, sales, ("TransNumItems", "TransTotal"))
 
 
+def test_unusable_rows_are_set_apart_and_texts_are_not_kept(spark, tmp_path):
+    """Rows made up to break one rule each; texts are most of a table, and nothing is learned from them."""
+    buyers = [(1, "x" * 12, 20, 1, 500), (1, "x" * 12, 20, 1, 500), (2, "x" * 12, 7, 1, 500), (3, "x" * 12, 20, 1, 500), (3, "x" * 12, 30, 1, 500)]
+    sales = [(1, 1, "y" * 20), (1, 1, "y" * 20), (2, 2, "y" * 20), (2, 2, "y" * 20), (3, 3, "y" * 20), (4, 9, "y" * 20), (5, 1, "y" * 20), (5, 1, "z" * 20), (6, 3, "y" * 20), (6, 2, "y" * 20)]
+    customers = spark.createDataFrame(buyers, "ID bigint, Name string, Age int, CountryCode int, Salary int").withColumn("Salary", F.col("Salary").cast("decimal(10,2)"))
+    purchases = spark.createDataFrame(sales, "TransID bigint, CustID bigint, TransDesc string").selectExpr("TransID", "CustID", "cast(20 as decimal(6,2)) AS TransTotal", "3 AS TransNumItems", "TransDesc")
+    folder = Path(shared_folder(spark), "tablesynth")
+    before = set(folder.glob("*"))
+    lookalikes.lookalike_job(customers, purchases, f"{tmp_path}/out", f"{tmp_path}/bad", 1)
+    reasons = lambda table, key: sorted((r[key], r.reason) for r in spark.read.parquet(f"{tmp_path}/bad/{table}").collect())
+    conflict, lost = "conflicting records for key", "customer in quarantine"
+    assert reasons("customers", "ID") == [(2, "Age out of range"), (3, conflict), (3, conflict)]
+    assert reasons("purchases", "TransID") == [(2, lost), (3, lost), (4, "unknown customer"), (5, conflict), (5, conflict), (6, conflict), (6, conflict)]
+    assert read_purchases(spark, f"{tmp_path}/out/purchases").count() == read_customers(spark, f"{tmp_path}/out/customers").count() == 1
+    kept = {c for path in set(folder.glob("*")) - before for c in spark.read.parquet(str(path)).columns}
+    assert kept and not kept & {"Name", "TransDesc"}
+
+
 def test_uneven_and_dependent_columns(spark):
     """One customer has a third of all purchases, salaries rise with age and are mostly low, and large purchases are dear."""
     pick = np.random.default_rng(5)
