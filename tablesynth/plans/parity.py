@@ -102,6 +102,12 @@ def _crlf_checks(report: Report, spark: SparkSession, name: str, folder: str, he
     report.add(name, "header in every file", stats["headers"] == files, stats["headers"], files)
 
 
+def differing_rows(one: DataFrame, other: DataFrame) -> int:
+    """How many rows either table has beyond those of the other, copies counted; both are shuffled once."""
+    both = one.withColumn("__n", F.lit(1)).unionByName(other.withColumn("__n", F.lit(-1)))
+    return both.groupBy(*one.columns).agg(F.abs(F.sum("__n")).alias("__n")).agg(F.sum("__n")).first()[0] or 0
+
+
 def people_checks(report: Report, spark: SparkSession, out: str, n: int, p: float) -> None:
     raw = read_written_lines(spark, out + "/people")
     bad = raw.where(~F.col("value").rlike(PEOPLE_LINE)).count()
@@ -129,7 +135,8 @@ def people_checks(report: Report, spark: SparkSession, out: str, n: int, p: floa
     num = people.select(F.col("x").cast("double"), F.col("y").cast("double"), F.col("age").cast("double"),
                         (F.col("gender") == "Male").cast("double").alias("g"))
     cols = ["x", "y", "age", "g"]
-    worst = max(abs(num.stat.corr(a, b) or 0.0) for i, a in enumerate(cols) for b in cols[i + 1:]) if n > 1 else 0
+    pairs = [F.corr(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    worst = max(abs(r or 0.0) for r in num.agg(*pairs).first()) if n > 1 else 0
     report.add("people", "columns uncorrelated", worst <= 5 / math.sqrt(max(n, 1)), f"{worst:.4f}",
                f"<= {5 / math.sqrt(max(n, 1)):.4f}")
 
@@ -141,10 +148,10 @@ def people_checks(report: Report, spark: SparkSession, out: str, n: int, p: floa
     report.add("infected", "size within 5 sd of n*p", abs(k - n * p) <= 5 * sd + 1e-9, k, f"{n * p:.1f} +- {5 * sd:.1f}")
     flagged = read_flagged(spark, out + "/flagged")
     body = flagged.drop("infected")
-    diff = body.exceptAll(people).count() + people.exceptAll(body).count()
+    diff = differing_rows(body, people)
     report.add("flagged", "without its flag equals people", diff == 0, diff, 0)
     yes = flagged.where(F.col("infected") == "yes").drop("infected")
-    diff = yes.exceptAll(infected).count() + infected.exceptAll(yes).count()
+    diff = differing_rows(yes, infected)
     report.add("flagged", "yes rows equal the infected rows", diff == 0, diff, 0)
 
 
@@ -169,9 +176,9 @@ def retail_checks(report: Report, spark: SparkSession, out: str, n_c: int, n_p:
     uniform_ints(report, "customers", "Name length uniform", c.select(F.length("Name")), 10, 20, n_c)
     ch = F.explode(F.split("Name", ""))
     letters = c.select(ch.alias("ch")).select(
-        F.when(F.col("ch").rlike("^[a-zA-Z]$"), F.col("ch")).otherwise("other").alias("ch"))
-    total = letters.count()
-    report.counts_within("customers", "Name letters uniform", _counts(letters, "ch"), total, 1 / 52,
+        F.when(F.ascii("ch").between(65, 90) | F.ascii("ch").between(97, 122), F.col("ch")).otherwise("other").alias("ch"))
+    counts = _counts(letters, "ch")
+    report.counts_within("customers", "Name letters uniform", counts, sum(counts.values()), 1 / 52,
                          list(ASCII_LETTERS))
     uniform_ints(report, "customers", "Age uniform", c.select("Age"), 18, 100, n_c)
     uniform_ints(report, "customers", "CountryCode uniform", c.select("CountryCode"), 1, 500, n_c)

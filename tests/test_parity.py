@@ -36,3 +36,10 @@ def test_values_outside_the_range_fail(spark):
     parity.uniform_ints(report, "t", "v uniform", values, 1, 10, 1000)
     assert report.rows[0][2] is False
     assert "1 outside" in report.rows[0][3]
+
+
+def test_differing_rows_are_counted_with_copies_in_one_shuffle(spark):
+    rows = lambda *ids: spark.createDataFrame([(i, None) for i in ids], "id int, x string")
+    one, other = rows(1, 1, 1, 2, None), rows(1, 2, 2, 3, None)
+    assert parity.differing_rows(one, other) == one.exceptAll(other).count() + other.exceptAll(one).count() == 4
+    assert parity.differing_rows(one, one) == parity.differing_rows(rows(), rows()) == 0
