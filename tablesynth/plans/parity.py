@@ -29,7 +29,7 @@ from tablesynth.plans.retail import (
     retail_build_job,
 )
 from tablesynth.sources.files import read_written_lines
-from tablesynth.sources.storage import new_output_folder
+from tablesynth.sources.storage import new_output_folder, written
 
 REPORT_DDL = "dataset STRING, check STRING, passed BOOLEAN, observed STRING, expected STRING"
 PEOPLE_LINE = r"^[0-9]+,[0-9]+\.[0-9]{2},[0-9]+\.[0-9]{2},[0-9]+,(Male|Female)$"
@@ -112,7 +112,7 @@ def people_checks(report: Report, spark: SparkSession, out: str, n: int, p: floa
     raw = read_written_lines(spark, out + "/people")
     bad = raw.where(~F.col("value").rlike(PEOPLE_LINE)).count()
     report.add("people", "lines are id,x,y,age,gender with two-decimal x and y", bad == 0, bad, 0)
-    people = read_people(spark, out + "/people")
+    people = written(read_people(spark, out + "/people"), "people")  # parsed once for all checks
     s = people.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("id").alias("ids"), F.min("id").alias("lo"),
                    F.max("id").alias("hi"),
                    F.count_if(~F.col("x").between(1, 10000) | ~F.col("y").between(1, 10000)).alias("xy"),
